@@ -174,20 +174,21 @@ def stale_price_runs(spark: SparkSession, folder: str, min_rows: int = 5) -> Dat
         .select(*LISTING, "run_start", "run_end", F.col("n_rows").cast("bigint"), "close"))
 
 
-# Price rules, each judged only where its values are non-null.
-SANITY_RULES = {
-    "high_below_low": F.col("prchd") < F.col("prcld"),
-    "close_above_high": F.col("prccd") > F.col("prchd"),
-    "close_below_low": F.col("prccd") < F.col("prcld"),
-    "nonpositive_close": F.col("prccd") <= 0,
-    "negative_volume": F.col("cshtrd") < 0,
-    "nonpositive_factor": F.col("ajexdi") <= 0,
-}
+def sanity_rules() -> dict[str, Column]:
+    """Price rules by name, each judged only where its values are non-null."""
+    return {
+        "high_below_low": F.col("prchd") < F.col("prcld"),
+        "close_above_high": F.col("prccd") > F.col("prchd"),
+        "close_below_low": F.col("prccd") < F.col("prcld"),
+        "nonpositive_close": F.col("prccd") <= 0,
+        "negative_volume": F.col("cshtrd") < 0,
+        "nonpositive_factor": F.col("ajexdi") <= 0,
+    }
 
 
 def price_sanity_violations(spark: SparkSession, folder: str) -> DataFrame:
     """One row per current price row and basic price rule it breaks."""
-    broken = F.array(*[F.when(cond, F.lit(name)) for name, cond in SANITY_RULES.items()])
+    broken = F.array(*[F.when(cond, F.lit(name)) for name, cond in sanity_rules().items()])
     return (load_current(spark, folder)
             .select(*PRICE_KEY, F.explode(F.filter(broken, lambda x: x.isNotNull())).alias("rule")))
 
