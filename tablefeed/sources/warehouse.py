@@ -1,7 +1,8 @@
 """Writing catalog tables: create-or-append, by-name appends and safe replaces.
 
 Tables are Parquet tables whose data lives in a versioned folder below the
-warehouse root, ``<warehouse>/<db>.db/<table>/v-<id>``.  A replace writes a
+warehouse root, ``<warehouse>/<db>.db/_versions/<table>/v-<id>``, outside the
+folder of any managed table (dropping a managed table deletes its folder).  A replace writes a
 complete new version and only then points the table at it, so a failed
 write leaves the old rows in place; old versions stay on disk for readers
 that still use them.
@@ -40,7 +41,7 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 def new_version_path(spark: SparkSession, name: str) -> str:
     db, table = split_name(name)
-    return f"{warehouse_root(spark)}/{db}.db/{table}/v-{uuid.uuid4().hex[:12]}"
+    return f"{warehouse_root(spark)}/{db}.db/_versions/{table}/v-{uuid.uuid4().hex[:12]}"
 
 
 def _point_table(spark: SparkSession, name: str, path: str, partition_by: list[str] | None) -> None:
