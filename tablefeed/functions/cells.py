@@ -28,7 +28,8 @@ NULL_TOKEN = "\\N"
 INTEGER_PATTERN = r"^-?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?$"
+# A date, optionally followed by a space or T and a time of day.
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
 TIME_OF_DAY_PATTERN = r"^[0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
 # Texts read as booleans, true ones first.
 TRUE_TEXTS = ("true", "True", "TRUE", "1")
