@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablefeed.operators.cache_replay import daily_hit_rate, replay
+from tablefeed.sources.result_cache import ResultCache, run_sql
 from tablefeed.sources.tables import read_table
 
 CACHE_TTL_HOURS = 24
@@ -19,3 +23,26 @@ def cache_hit_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Share of runs served from the cache per day and database."""
     log = read_table(spark, folder, "query_log")
     return daily_hit_rate(log, replay(log, CACHE_TTL_HOURS))
+
+
+def logged_statement_results(spark: SparkSession, log: DataFrame, cache: ResultCache | None = None) -> DataFrame:
+    """Result rows of every distinct logged statement, run in its database.
+
+    One row per result row: ``db_name``, ``sql_text``, and the row as JSON
+    (results differ in shape).  Each distinct statement runs once, through
+    ``cache`` when given; only the distinct statement texts reach the
+    driver, the results stay distributed.
+    """
+    statements = log.select("db_name", "sql_text").distinct().orderBy("db_name", "sql_text").collect()
+    parts = []
+    for st in statements:
+        if cache is not None:
+            result = cache.run_sql(st["sql_text"], database=st["db_name"])
+        else:
+            result = run_sql(spark, st["sql_text"], st["db_name"])
+        parts.append(result.select(F.lit(st["db_name"]).alias("db_name"), F.lit(st["sql_text"]).alias("sql_text"),
+                                   F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns]))
+                                   .alias("row_json")))
+    if not parts:
+        return spark.createDataFrame([], "db_name string, sql_text string, row_json string")
+    return reduce(DataFrame.unionByName, parts)
