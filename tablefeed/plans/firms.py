@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablefeed.functions.cells import text_sql_type
+from tablefeed.functions.cells import text_sql_type, trim_cell
+from tablefeed.operators.components import components
 from tablefeed.sources.tables import read_table
 
 # Characters allowed in the first eight places of a CUSIP, besides digits and A-Z,
@@ -69,3 +70,19 @@ def cusip_check(spark: SparkSession, folder: str) -> DataFrame:
     c = F.col("cusip")
     return firms.select("gvkey", "cusip", F.substring(c, 1, 6).alias("issuer"),
                         F.substring(c, 7, 2).alias("issue"), cusip_valid(c).alias("valid"))
+
+
+def identifier_links(firms: DataFrame) -> DataFrame:
+    """``(gvkey, ident)``: a firm's trimmed ticker and 6-character issuer code, empty ones dropped."""
+    tic = trim_cell("tic")
+    issuer = F.substring(trim_cell("cusip"), 1, 6)
+    pairs = firms.select("gvkey", F.array(
+        F.when(tic != "", F.concat(F.lit("tic:"), tic)),
+        F.when(issuer != "", F.concat(F.lit("issuer:"), issuer))).alias("_ids"))
+    return pairs.select("gvkey", F.explode("_ids").alias("ident")).where(F.col("ident").isNotNull())
+
+
+def firm_identifier_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Firms grouped by chains of shared tickers or issuer codes."""
+    firms = read_table(spark, folder, "firms").where(F.col("gvkey").isNotNull())
+    return components(firms.select("gvkey"), identifier_links(firms), "gvkey")
