@@ -69,13 +69,11 @@ def high_watermark(target: DataFrame, columns: dict[str, str]) -> DataFrame:
 def rows_after_watermark(batch: DataFrame, target: DataFrame, column: str) -> DataFrame:
     """Batch rows with ``column`` null or past the target's maximum.
 
-    The mark is a one-row aggregate, so broadcasting it is bounded by
-    construction and the batch is never shuffled.
+    The mark is a scalar subquery (one global aggregate of the target), so
+    the batch is filtered where it is and never shuffled.
     """
-    mark = F.broadcast(high_watermark(target, {column: "_mark"}))
-    return (batch.crossJoin(mark)
-            .where(F.col("_mark").isNull() | F.col(column).isNull() | (F.col(column) > F.col("_mark")))
-            .drop("_mark"))
+    mark = target.agg(F.max(column)).scalar()
+    return batch.where(mark.isNull() | F.col(column).isNull() | (F.col(column) > mark))
 
 
 def append_by_key_rows(batch: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
@@ -94,12 +92,11 @@ def file_marks(batch: DataFrame, target: DataFrame, column: str) -> DataFrame:
     The per-file table holds one row per file, so the running maximum over
     it is a small single-partition window, whatever the batch size.
     """
-    stored = high_watermark(target, {column: "_stored"})
+    stored = target.agg(F.max(column)).scalar()
     per_file = batch.groupBy(SEQ).agg(F.max(column).alias("_file_max"))
     earlier = Window.orderBy(SEQ).rowsBetween(Window.unboundedPreceding, -1)
     return (per_file.withColumn("_prev", F.max("_file_max").over(earlier))
-            .crossJoin(F.broadcast(stored))
-            .select(SEQ, F.greatest("_prev", "_stored").alias("_mark")))
+            .select(SEQ, F.greatest(F.col("_prev"), stored).alias("_mark")))
 
 
 def append_by_watermark_rows(batch: DataFrame, target: DataFrame, column: str) -> DataFrame:

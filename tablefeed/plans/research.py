@@ -26,8 +26,9 @@ from tablefeed.sources.tables import read_table
 def daily_rates(rates: DataFrame, last_day) -> DataFrame:
     """Expand (obs_date, value) to one row per calendar day it is the latest value.
 
-    The result has one row per day of the series' span, bounded by the
-    calendar, which makes it safe to broadcast.
+    The result has one row per day of the series' span, so it grows with
+    the calendar, not with the price table; the planner decides from its
+    measured size whether to broadcast it.
     """
     w = Window.orderBy("obs_date")
     spans = rates.select("obs_date", "value", F.lead("obs_date").over(w).alias("_next"))
@@ -44,7 +45,7 @@ def usd_converted_prices(spark: SparkSession, folder: str) -> DataFrame:
     per_day = daily_rates(fx, F.lit(last_day).cast("date") if last_day else F.col("obs_date"))
     cur = F.upper(trim_cell("curcdd"))
     rows = current.select(*PRICE_KEY, "curcdd", "prccd", cur.alias("_ccy"))
-    joined = rows.join(F.broadcast(per_day.withColumnRenamed("day", "datadate")), "datadate", "left")
+    joined = rows.join(per_day.withColumnRenamed("day", "datadate"), "datadate", "left")
     fx_rate = F.when(F.col("_ccy") == "USD", F.lit(1.0)).when(F.col("_ccy") == "CAD", F.col("value"))
     return joined.select(*PRICE_KEY, "curcdd", fx_rate.alias("fx"), (F.col("prccd") / fx_rate).alias("close_usd"))
 
