@@ -36,3 +36,20 @@ def test_features_use_only_earlier_rows(spark):
     assert abs(got[day].last - earlier[-1]) < 1e-12
     assert abs(got[day].mean20 - sum(earlier[-20:]) / 20) < 1e-12
     assert dt.date(2024, 1, 11) not in got
+
+
+def test_sentiment_nowcast_beats_last_value(spark, data_dir):
+    from tablefeed.plans.macro import latest_vintage, monthly_panel
+    from tablefeed.sources.tables import read_table
+    folder = str(data_dir / "sf0.01")
+    out = forecasts.sentiment_nowcast(spark, folder)
+    panel = monthly_panel(latest_vintage(read_table(spark, folder, "macro_series")))
+    prev = panel.select(F.add_months("month", 1).alias("month"), F.col("csent").alias("prev"))
+    want = (panel.join(prev, "month")
+            .where(F.col("csent").isNotNull() & F.col("prev").isNotNull()
+                   & F.col("month").between(F.lit(dt.date(2015, 1, 1)), F.lit(dt.date(2025, 6, 1)))))
+    assert out.count() == want.count() > 0
+    assert out.where(F.col("predicted").isNull()).count() == 0
+    r = out.join(prev, "month").agg(F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("mae"),
+                                    F.avg(F.abs(F.col("actual") - F.col("prev"))).alias("base")).first()
+    assert r.mae <= 1.05 * r.base
