@@ -1,12 +1,13 @@
-"""Connected components of records linked through shared identifier values.
-
-Records and identifier values form a bipartite graph.  Labels start as the
-record ids and each round moves the smallest label across identifiers and
-back: a grouped minimum per identifier, then per record.  Both steps are
-aggregations that combine map-side, so an identifier shared by a huge
-number of records does not land whole in one task.  Rounds repeat until no
-label changes (at most the graph's diameter); each round's labels are
-checkpointed so the lineage stays one round deep.
+"""Connected components of records linked in pairs or through shared identifier values.
+
+Links are rewired in rounds until every record points straight at the
+smallest record of its component.  Each round has two halves.  First every
+record hands the smallest record it knows to its larger neighbours, then to
+its smaller ones.  The distance between records shrinks by a factor in every
+round, so a chain of any length ends after about the logarithm of its length,
+without a limit on rounds.  Both halves are a grouped minimum, which combines
+before the shuffle, and an equi-join, whose large keys the engine can split.
+Each round is checkpointed, so the lineage stays one round deep.
 """
 
 from __future__ import annotations
@@ -17,31 +18,39 @@ from pyspark.sql import functions as F
 from tablefeed.session import checkpoint_root
 
 
-def component_labels(nodes: DataFrame, links: DataFrame, node: str, max_rounds: int = 100) -> DataFrame:
-    """``(node, label)``: the smallest node id of each node's component.
+def link_labels(links: DataFrame) -> DataFrame:
+    """``(node, label)`` for every record in ``links (a, b)`` but those that are their own label.
 
-    ``nodes`` lists every node in column ``node``; ``links`` holds ``(node,
-    ident)`` pairs -- nodes sharing an ``ident`` value are linked.
+    ``label`` is the smallest record reachable.  Links of a record to itself
+    and links with a null end say nothing.
     """
-    checkpoint_root(nodes.sparkSession)
-    labels = nodes.select(node, F.col(node).alias("label")).distinct().checkpoint(eager=True)
-    edges = links.select(node, "ident").distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        per_ident = edges.join(labels, node).groupBy("ident").agg(F.min("label").alias("label"))
-        reached = edges.join(per_ident, "ident").groupBy(node).agg(F.min("label").alias("_via"))
-        new = (labels.join(reached, node, "left")
-               .select(node, F.least("label", F.coalesce("_via", "label")).alias("label"),
-                       (F.col("_via") < F.col("label")).alias("_moved"))
-               .checkpoint(eager=True))
-        moved = new.where("_moved").limit(1).count()
-        labels = new.drop("_moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    checkpoint_root(links.sparkSession)
+    edges = (links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+             .distinct().checkpoint())
+    before = None
+    while True:
+        seen = edges.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("sum")).first()
+        if seen == before:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("label"))
+        before = seen
+        both = edges.union(edges.select("v", "u"))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        up = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = up.groupBy("u").agg(F.min("v").alias("m"))
+        down = up.join(least, "u").select(F.explode(F.array(F.struct("u", F.col("m").alias("v")),
+                                                            F.struct(F.col("v").alias("u"), F.col("m").alias("v")))))
+        edges = down.select("col.*").where("u <> v").distinct().checkpoint()
 
 
 def components(nodes: DataFrame, links: DataFrame, node: str) -> DataFrame:
-    """``(node, group_id, group_size)`` for every node."""
-    labels = component_labels(nodes, links, node)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(node, F.col("label").alias("group_id"), "group_size")
+    """``(node, group_id, group_size)`` for every node.
+
+    ``links`` holds ``(node, ident)`` pairs; nodes sharing an ``ident`` value
+    are linked, each to the smallest node that has it.
+    """
+    least = links.groupBy("ident").agg(F.min(node).alias("a"))
+    labels = link_labels(links.join(least, "ident").select("a", F.col(node).alias("b")))
+    full = (nodes.select(node).distinct().join(labels.withColumnRenamed("node", node), node, "left")
+            .select(node, F.coalesce("label", node).alias("group_id")))
+    sizes = full.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return full.join(sizes, "group_id").select(node, "group_id", "group_size")

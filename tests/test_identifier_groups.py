@@ -55,3 +55,15 @@ def test_chained_links(spark):
     got = {r.gvkey: (r.group_id, r.group_size)
            for r in components(df.select("gvkey"), firms.identifier_links(df), "gvkey").collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1)}
+
+
+def test_chain_of_any_length(spark):
+    # Made up for the test: firm i shares an identifier with firm i + 1, in two chains of 700 and 300 firms.
+    from tablefeed.operators.components import components
+    ids = [(i * 37) % 1009 for i in range(1000)]
+    links = [(ids[i], f"x{i // 2}") for i in range(1000)]
+    links += [(ids[i], f"y{(i + 1) // 2}") for i in range(1000) if i != 700]
+    df = spark.createDataFrame(links, "gvkey bigint, ident string")
+    got = {r.gvkey: (r.group_id, r.group_size) for r in components(df.select("gvkey"), df, "gvkey").collect()}
+    want = {i: (min(part), len(part)) for part in (ids[:700], ids[700:]) for i in part}
+    assert got == want
