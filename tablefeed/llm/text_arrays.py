@@ -81,6 +81,20 @@ def token_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table:
     return mixed(sums * _power(pow(_BASE, -1, 1 << 64), len(data))[starts])
 
 
+def grams(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each word and the ``width`` - 1 words after it, whatever text they belong to."""
+    padded = np.append(words, np.zeros(width, np.uint64))
+    total = np.zeros(len(words), np.uint64)
+    for k in range(width):
+        total += padded[k:k + len(words)] * _STEPS[k]
+    return mixed(total)
+
+
+def words_left(rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """For each word, how many words its text has from there on."""
+    return np.cumsum(np.bincount(rows, minlength=n_rows))[rows] - np.arange(len(rows))
+
+
 def shingles(words: np.ndarray, rows: np.ndarray, n_rows: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every ``width`` consecutive words of a row, and their first words' positions.
 
