@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -19,9 +20,9 @@ WIDTH = 5
 PERCENT = 80
 #: 64-bit words of a set's bitmap signature.
 SIGNATURE = 16
-#: Counters that tell common shingles from rare ones: 2 ** 20 numbers, whatever the input.
-COUNTERS = 1 << 20
-BLOCK = 1 << 12
+#: Counters that tell common shingles from rare ones: 2 ** 22 numbers, whatever the input.
+COUNTERS = 1 << 22
+BLOCK = 1 << 16
 #: Documents whose texts are fetched by sending their ids to every task; more are joined by shuffling.
 SENT_IDS = 2_000_000
 
@@ -62,12 +63,12 @@ def describe_sets(docs: DataFrame) -> DataFrame:
     names = [f"s{k}" for k in range(SIGNATURE)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(COUNTERS, np.int64)
+        counters = np.zeros(COUNTERS, np.int32)
         out = ["id", "n", "set", *names, "block", "counts"]
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(1)):
                 found, n = shingle_sets(data, offsets)
-                counters += np.bincount((found % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+                np.add.at(counters, (found % np.uint64(COUNTERS)).astype(np.int64), np.int32(1))
                 own = _sums(found * (found | np.uint64(1)), n).view(np.int64)
                 none = pa.nulls(len(n), pa.int32())
                 yield pa.RecordBatch.from_arrays(
@@ -78,7 +79,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
         empty = pa.nulls(len(blocks), pa.int64())
         yield pa.RecordBatch.from_arrays(
             [empty] * (3 + SIGNATURE) + [pa.array(blocks, pa.int32()), pa.array(
-                [counters[k * BLOCK:(k + 1) * BLOCK].tobytes() for k in blocks], pa.binary())], out)
+                [zlib.compress(counters[k * BLOCK:(k + 1) * BLOCK].tobytes(), 1) for k in blocks], pa.binary())], out)
 
     schema = f"id long, n long, set long, {', '.join(f'{x} long' for x in names)}, block int, counts binary"
     return docs.mapInArrow(run, schema)
@@ -91,15 +92,16 @@ def shingle_order(blocks: DataFrame) -> np.ndarray:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                part = np.frombuffer(counts, np.int64)
+                part = np.frombuffer(zlib.decompress(counts), np.int32).astype(np.int64)
                 total[block] = total[block] + part if block in total else part
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(
-            [x.tobytes() for x in total.values()], pa.binary())], ["block", "counts"])
+            [zlib.compress(x.tobytes(), 1) for x in total.values()], pa.binary())], ["block", "counts"])
 
     order = np.zeros(COUNTERS, np.int64)
     for row in blocks.repartition("block").mapInArrow(run, "block int, counts binary").collect():
-        order[row["block"] * BLOCK:(row["block"] + 1) * BLOCK] += np.frombuffer(row["counts"], np.int64)
-    return order
+        order[row["block"] * BLOCK:(row["block"] + 1) * BLOCK] += np.frombuffer(
+            zlib.decompress(row["counts"]), np.int64)
+    return np.minimum(order, np.iinfo(np.int32).max).astype(np.int32)
 
 
 def shared_keys(docs: DataFrame, order: np.ndarray) -> DataFrame:
@@ -231,14 +233,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     labelled = keys.select("key", "set").join(label.withColumnRenamed("node", "set"), "set", "left").select(
         "key", "set", F.coalesce("label", "set").alias("label"))
     mixed = labelled.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y")
-    tiles = with_info(labelled.join(mixed.select("key"), "key"), "set").withColumn("band", size_band(F.col("set_info.n")))
-    left = tiles.select("key", "band", F.col("set").alias("a"), F.col("label").alias("a_label"),
-                        F.col("set_info").alias("a_info"))
+    tiles = (labelled.join(mixed.select("key"), "key").join(sets.select("set", F.col("info.n").alias("n")), "set")
+             .withColumn("band", size_band(F.col("n"))))
+    left = tiles.select("key", "band", F.col("set").alias("a"), F.col("label").alias("a_label"), F.col("n").alias("a_n"))
     right = tiles.select("key", F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"),
-                         F.col("set").alias("b"), F.col("label").alias("b_label"), F.col("set_info").alias("b_info"))
-    later = (F.col("a_info.n") < F.col("b_info.n")) | ((F.col("a_info.n") == F.col("b_info.n")) & F.expr("a < b"))
-    rest = left.join(right, (left["key"] == right["key"]) & (left["band"] == right["band"]) & later
-                     & F.expr("a_label <> b_label") & may_link("a_info", "b_info")).select("a", "b")
+                         F.col("set").alias("b"), F.col("label").alias("b_label"), F.col("n").alias("b_n"))
+    fits = f"(a_n < b_n OR a_n = b_n AND a < b) AND a_label <> b_label AND 100 * a_n >= {PERCENT} * b_n"
+    rest = (left.join(right, (left["key"] == right["key"]) & (left["band"] == right["band"]) & F.expr(fits))
+            .select("a", "b").distinct())
+    rest = with_info(with_info(rest, "a"), "b").where(may_link("a_info", "b_info")).select("a", "b")
     label = link_labels(saved(links.union(linked_pairs(rest, sets, docs))))
 
     member = (sets.select("set", "first").join(label.withColumnRenamed("node", "set"), "set", "left")
