@@ -124,7 +124,7 @@ def fits_type(t: Column, kind: str) -> Column:
     if kind == "date":
         return text_to_date(t).isNotNull()
     if kind == "timestamp_ntz":
-        return text_to_timestamp(t).isNotNull()
+        return t.contains(":") & text_to_timestamp(t).isNotNull()
     if kind == "double":
         return text_to_double(t).isNotNull()
     if kind == "time_of_day":
