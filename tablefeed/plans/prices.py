@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablefeed.operators.latest import latest_per_key
 from tablefeed.operators.ordinal import ordinal
 from tablefeed.sources.tables import read_table
 
@@ -21,9 +20,16 @@ LISTING = ["gvkey", "iid"]
 
 
 def current_prices(prices: DataFrame) -> DataFrame:
-    """One row per (gvkey, iid, datadate): latest loaded_at, then larger prccd, then cshtrd."""
+    """One row per (gvkey, iid, datadate): latest loaded_at, then larger prccd, then cshtrd.
+
+    Rows are dealt out by listing and sorted by day, which is also what the
+    windows over a listing's days need: they add neither a shuffle nor a sort.
+    Only columns that are used later are read.
+    """
     usable = prices.where(F.col("gvkey").isNotNull() & F.col("datadate").isNotNull())
-    return latest_per_key(usable, PRICE_KEY, ["loaded_at", "prccd", "cshtrd"])
+    newest = Window.partitionBy(*PRICE_KEY).orderBy(F.desc("loaded_at"), F.desc("prccd"), F.desc("cshtrd"))
+    return (usable.repartition(*LISTING).withColumn("_version", F.row_number().over(newest))
+            .where("_version = 1").drop("_version"))
 
 
 def load_current(spark: SparkSession, folder: str) -> DataFrame:
