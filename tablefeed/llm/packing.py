@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from array import array
 from collections import defaultdict
@@ -21,6 +22,8 @@ from tablefeed.llm.tokenizing import Remembered, special_strings, tokenizer_text
 SEQUENCE = 4096
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
+#: A full stop or comma alone between a letter and a blank: a token of its own, so the word before is remembered without it.
+STOP = re.compile(r"(?<=[a-z])([.,])(?= |$)")
 
 
 def fill_window(room: int, counts: dict[int, int]) -> tuple[int, dict[int, int]]:
@@ -115,7 +118,7 @@ def text_encoder(tokenizer_json: str):
         if any(s in text for s in special):
             return encode(text)
         text = text.lower() if text.isascii() else text
-        return b"".join(map(words.__getitem__, text.replace("\n", " ").split(" ")))
+        return b"".join(map(words.__getitem__, STOP.sub(r" \1", text.replace("\n", " ")).split(" ")))
 
     return ids
 

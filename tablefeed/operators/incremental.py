@@ -47,18 +47,23 @@ def full_key(keys: list[str]) -> Column:
     return cond
 
 
-def stored_keys(target: DataFrame, keys: list[str]) -> DataFrame:
-    return target.where(full_key(keys)).select(*keys).distinct()
+def stored_keys(target: DataFrame, keys: list[str], batch: DataFrame) -> DataFrame:
+    """The batch's keys that ``target`` holds.
+
+    The stored table is probed with the batch's keys where it lies: a small
+    batch is sent to it, and only matches are shuffled.
+    """
+    wanted = batch.where(full_key(keys)).select(*keys).distinct()
+    return target.where(full_key(keys)).select(*keys).join(wanted, keys, "left_semi").distinct()
 
 
 def new_rows_by_key(batch: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
     """Batch rows whose key does not occur in ``target`` (null parts never match).
 
-    A ``left_anti`` join: Spark keeps the batch side streaming and shuffles
-    or broadcasts only the target's distinct keys.
+    A ``left_anti`` join with the few keys that the target and the batch share.
     """
     keys = check_keys(keys)
-    return batch.join(stored_keys(target, keys), keys, "left_anti")
+    return batch.join(stored_keys(target, keys, batch), keys, "left_anti")
 
 
 def high_watermark(target: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -80,7 +85,7 @@ def append_by_key_rows(batch: DataFrame, target: DataFrame, keys: list[str]) ->
     """Rows a file-by-file keyed append writes (stored rows never change)."""
     keys = check_keys(keys)
     full = batch.where(full_key(keys))
-    fresh = full.join(stored_keys(target, keys), keys, "left_anti")
+    fresh = full.join(stored_keys(target, keys, batch), keys, "left_anti")
     first = fresh.groupBy(*keys).agg(F.min(SEQ).alias("_first"))
     kept = fresh.join(first, keys).where(F.col(SEQ) == F.col("_first")).drop("_first")
     return kept.select(*batch.columns).unionByName(batch.where(~full_key(keys)))
@@ -133,7 +138,7 @@ def insert_ignore_rows(batch: DataFrame, target: DataFrame, unique_key: list[str
     """Rows an ``INSERT IGNORE`` load writes: stored keys win, then the earliest row."""
     unique_key = check_keys(unique_key)
     full = batch.where(full_key(unique_key))
-    fresh = full.join(stored_keys(target, unique_key), unique_key, "left_anti")
+    fresh = full.join(stored_keys(target, unique_key, batch), unique_key, "left_anti")
     kept = _first_in_order(fresh, unique_key, [SEQ, ROW])
     return kept.select(*batch.columns).unionByName(batch.where(~full_key(unique_key)))
 

@@ -41,7 +41,8 @@ def logged_statement_results(spark: SparkSession, log: DataFrame, cache: ResultC
         else:
             result = run_sql(spark, st["sql_text"], st["db_name"])
         parts.append(result.select(F.lit(st["db_name"]).alias("db_name"), F.lit(st["sql_text"]).alias("sql_text"),
-                                   F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns]))
+                                   F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns]),
+                                             {"ignoreNullFields": "false"})
                                    .alias("row_json")))
     if not parts:
         return spark.createDataFrame([], "db_name string, sql_text string, row_json string")

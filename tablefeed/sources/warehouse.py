@@ -45,6 +45,13 @@ def new_version_path(spark: SparkSession, name: str) -> str:
 
 
 def _point_table(spark: SparkSession, name: str, path: str, partition_by: list[str] | None) -> None:
+    """Make ``name`` read the files at ``path``; with unchanged columns it is never missing meanwhile."""
+    if (not partition_by and spark.catalog.tableExists(name)
+            and spark.table(name).dtypes == spark.read.parquet(path).dtypes
+            and not any(c.isPartition for c in spark.catalog.listColumns(name))):
+        spark.sql(f"ALTER TABLE {quoted(name)} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+        return
     spark.sql(f"DROP TABLE IF EXISTS {quoted(name)}")
     spark.catalog.createTable(name, path=path, source="parquet")
     if partition_by:
