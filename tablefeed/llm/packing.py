@@ -22,8 +22,8 @@ from tablefeed.llm.tokenizing import Remembered, special_strings, tokenizer_text
 SEQUENCE = 4096
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
-#: A full stop or comma alone between a letter and a blank: a token of its own, so the word before is remembered without it.
-STOP = re.compile(r"(?<=[a-z])([.,])(?= |$)")
+#: Words that the vocabulary's normalizer leaves as they are, and what often follows them.
+PLAIN, PLAIN_STOP = re.compile("[a-z]+"), re.compile("([a-z]+)([.,])")
 
 
 def fill_window(room: int, counts: dict[int, int]) -> tuple[int, dict[int, int]]:
@@ -110,7 +110,14 @@ def text_encoder(tokenizer_json: str):
     def encode(text: str) -> bytes:
         return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    words = Remembered(encode)
+    def word_ids(word: str) -> bytes:
+        if stop := PLAIN_STOP.fullmatch(word):
+            return words[stop[1]] + words[stop[2]]
+        if PLAIN.fullmatch(word):
+            return array("I", [t.id for t in tokenizer.model.tokenize(word)]).tobytes()
+        return encode(word)
+
+    words = Remembered(word_ids)
 
     def ids(text: str | None) -> bytes:
         if not text:
@@ -118,7 +125,7 @@ def text_encoder(tokenizer_json: str):
         if any(s in text for s in special):
             return encode(text)
         text = text.lower() if text.isascii() else text
-        return b"".join(map(words.__getitem__, STOP.sub(r" \1", text.replace("\n", " ")).split(" ")))
+        return b"".join(map(words.__getitem__, text.replace("\n", " ").split(" ")))
 
     return ids
 
