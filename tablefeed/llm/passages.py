@@ -65,7 +65,10 @@ def shared_anchors(texts: DataFrame) -> DataFrame:
 
 
 def recurring_windows(texts: DataFrame) -> DataFrame:
-    """(id, starts): first words of a text's windows that also start in a text with a smaller id.
+    """(id, runs): where a text's windows start that also start in a text with a smaller id.
+
+    A run (start << 32 | many) stands for equal windows in a row, as one repeated
+    word makes them, so such texts cost no more than others.
 
     ``texts (id, text, anchors)`` are all different; only windows with one of
     the text's shared anchors can recur, and only those are compared.
@@ -83,15 +86,19 @@ def recurring_windows(texts: DataFrame) -> DataFrame:
                 wanted = anchors.flatten().to_numpy(zero_copy_only=False).view(np.uint64) ^ np.repeat(salt, lengths)
                 at = np.flatnonzero((left >= WINDOW) & np.isin(window_anchors(words) ^ salt[rows], wanted))
                 counts = np.bincount(rows, minlength=n)
+                window, own = grams(words, WINDOW)[at].view(np.int64), rows[at]
+                new = np.ones(len(at), bool)
+                new[1:] = (window[1:] != window[:-1]) | (own[1:] != own[:-1]) | (at[1:] != at[:-1] + 1)
+                many = np.diff(np.append(np.flatnonzero(new), len(at)))
+                start = (at - (np.cumsum(counts) - counts)[own])[new]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(grams(words, WINDOW)[at].view(np.int64)),
-                    batch.column(0).take(pa.array(rows[at] + row)),
-                    pa.array((at - (np.cumsum(counts) - counts)[rows[at]]).astype(np.int32))], ["window", "id", "start"])
+                    pa.array(window[new]), batch.column(0).take(pa.array(own[new] + row)),
+                    pa.array(start << 32 | many)], ["window", "id", "run"])
 
-    windows = saved(texts.select("id", "text", "anchors").mapInArrow(find, "window long, id long, start int"))
+    windows = saved(texts.select("id", "text", "anchors").mapInArrow(find, "window long, id long, run long"))
     first = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     return (windows.join(first.where("first <> last"), "window").where("id > first")
-            .groupBy("id").agg(F.collect_list("start").alias("starts")))
+            .groupBy("id").agg(F.collect_list("run").alias("runs")))
 
 
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -114,21 +121,22 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     anchors = (shared_anchors(texts).join(firsts, "text_hash").select(F.col("first").alias("id"), "anchors"))
     found = recurring_windows(docs.join(anchors, "id"))
     copies = (texts.select("id", "text_hash").join(firsts, "text_hash").where("id <> first")
-              .select("id", F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("copy")))
-    marks = saved(found.select("id", "starts", F.lit(False).alias("copy")).union(copies))
+              .select("id", F.lit(None).cast("array<bigint>").alias("runs"), F.lit(True).alias("copy")))
+    marks = saved(found.select("id", "runs", F.lit(False).alias("copy")).union(copies))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, starts, copy in zip(*(batch.column(k) for k in (1, 2, 3))):
+            for text, runs, copy in zip(*(batch.column(k) for k in (1, 2, 3))):
                 words = text.as_py().encode().split()
                 if copy.as_py():
                     kept = [] if len(words) >= WINDOW else words
-                elif starts.is_valid:
+                elif runs.is_valid:
                     edges = np.zeros(len(words) + 1, np.int64)
-                    at = starts.values.to_numpy()
+                    run = runs.values.to_numpy()
+                    at, many = run >> 32, run & 0xFFFFFFFF
                     np.add.at(edges, at, 1)
-                    np.add.at(edges, at + WINDOW, -1)
+                    np.add.at(edges, at + many - 1 + WINDOW, -1)
                     kept = [words[k] for k in np.flatnonzero(np.cumsum(edges)[:-1] == 0)]
                 else:
                     kept = words
@@ -138,7 +146,7 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(kept, pa.binary()).cast(pa.string())], ["id", "n_words", "n_removed", "kept"])
 
-    return (docs.join(marks, "id", "left").select("id", "text", "starts", "copy")
+    return (docs.join(marks, "id", "left").select("id", "text", "runs", "copy")
             .mapInArrow(cut, "id long, n_words long, n_removed long, kept string").withColumnRenamed("id", id_col))
 
 
