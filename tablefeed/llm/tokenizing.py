@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 #: Remembered words per Python worker; beyond it the memory starts afresh (about 150 bytes a word).
-REMEMBERED = 1_000_000
+REMEMBERED = 2_000_000
 
 
 class Remembered(dict):
