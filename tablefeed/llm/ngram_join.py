@@ -49,10 +49,11 @@ def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _signatures(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A bitmap for each text with the bits set that its shingles hash to."""
-    bits = np.zeros((len(counts), 64 * SIGNATURE), np.uint8)
-    bits[np.repeat(np.arange(len(counts)), counts), (found >> np.uint64(20)) % np.uint64(64 * SIGNATURE)] = 1
-    return np.packbits(bits, axis=1).view(np.int64)
+    """A bitmap for each text with the bits set that an odd number of its shingles hash to."""
+    width = 64 * SIGNATURE
+    place = np.repeat(np.arange(len(counts)) * width, counts) + (found >> np.uint64(20)).astype(np.int64) % width
+    odd = (np.bincount(place, minlength=len(counts) * width) & 1).astype(np.uint8)
+    return np.packbits(odd.reshape(-1, width), axis=1).view(np.int64)
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
@@ -105,10 +106,15 @@ def shingle_order(blocks: DataFrame) -> np.ndarray:
 
 
 def shared_keys(docs: DataFrame, order: np.ndarray) -> DataFrame:
-    """(key, set, least) for rare shingles that several different sets have, ``least`` being one of them.
+    """(key, set, hub, more) for rare shingles that several different sets have, ``hub`` being one of them.
 
     Ordered from rare to common, two linked sets of n elements must share one
     of their first n - ceil(0.8 n) + 1 elements.  Only those are keys.
+
+    The hub is the set with the fewest shingles before the key.  Copies of one
+    text have their own changes there, the text itself has none, so it is the
+    hub of its copies, and more of them are linked with it than with each other.
+    ``more`` says that the key has over two sets, so also pairs without the hub.
     """
     sent = docs.sparkSession.sparkContext.broadcast(order)  # COUNTERS numbers
 
@@ -121,27 +127,27 @@ def shared_keys(docs: DataFrame, order: np.ndarray) -> DataFrame:
                 rare = np.lexsort((found, sent.value[(found % np.uint64(COUNTERS)).astype(np.int64)], owner))
                 place = np.arange(len(found)) - np.repeat(np.cumsum(n) - n, n)
                 first = place <= np.repeat(n - -(-PERCENT * n // 100), n)
-                pairs = np.unique(np.column_stack([found[rare][first].view(np.int64), own[first]]), axis=0) \
-                    if len(found) else np.zeros((0, 2), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(x)) for x in pairs.T], ["key", "set"])
+                yield pa.RecordBatch.from_arrays([pa.array(found[rare][first].view(np.int64)), pa.array(own[first]),
+                                                  pa.array(place[first].astype(np.int32))], ["key", "set", "place"])
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
+        parts = [[x.to_numpy() for x in b.columns] for b in batches]
         if not parts:
             return
-        key, own = (np.concatenate(x) for x in zip(*parts))
-        order = np.lexsort((own, key))
+        key, own, place = (np.concatenate(x) for x in zip(*parts))
+        order = np.lexsort((own, place, key))
         key, own = key[order], own[order]
         new = np.ones(len(key), bool)
         new[1:] = (key[1:] != key[:-1]) | (own[1:] != own[:-1])
         key, own = key[new], own[new]
         starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
         many = np.diff(np.append(starts, len(key)))
-        least, keep = np.repeat(own[starts], many), np.repeat(many > 1, many)
-        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (key, own, least)], ["key", "set", "least"])
+        hub, keep = np.repeat(own[starts], many), np.repeat(many > 1, many)
+        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (key, own, hub, np.repeat(many > 2, many))],
+                                         ["key", "set", "hub", "more"])
 
-    return (docs.select("text").mapInArrow(keys, "key long, set long").repartition("key")
-            .mapInArrow(shared, "key long, set long, least long"))
+    return (docs.select("text").mapInArrow(keys, "key long, set long, place int").repartition("key")
+            .mapInArrow(shared, "key long, set long, hub long, more boolean"))
 
 
 def may_link(a: str, b: str) -> Column:
@@ -225,24 +231,30 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def with_info(rows: DataFrame, column: str) -> DataFrame:
         return rows.join(sets.select(F.col("set").alias(column), F.col("info").alias(f"{column}_info")), column)
 
-    stars = keys.where("set <> least").select(F.col("least").alias("a"), F.col("set").alias("b")).distinct()
-    stars = with_info(with_info(stars, "a"), "b").where(may_link("a_info", "b_info"))
-    links = saved(linked_pairs(stars.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), sets, docs))
+    stars = (keys.where("set <> hub").groupBy(F.col("hub").alias("a"), F.col("set").alias("b"))
+             .agg(F.count(F.lit(1)).alias("shared")))
+    stars = saved(with_info(with_info(stars, "a"), "b").where(may_link("a_info", "b_info")).select("a", "b", "shared"))
+    nearest = stars.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a"))
+    links = saved(linked_pairs(nearest.select("a", "b"), sets, docs))
     label = link_labels(links)
 
-    labelled = keys.select("key", "set").join(label.withColumnRenamed("node", "set"), "set", "left").select(
-        "key", "set", F.coalesce("label", "set").alias("label"))
-    mixed = labelled.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y")
-    tiles = (labelled.join(mixed.select("key"), "key").join(sets.select("set", F.col("info.n").alias("n")), "set")
-             .withColumn("band", size_band(F.col("n"))))
-    left = tiles.select("key", "band", F.col("set").alias("a"), F.col("label").alias("a_label"), F.col("n").alias("a_n"))
+    def labelled(rows: DataFrame, column: str, name: str) -> DataFrame:
+        known = label.select(F.col("node").alias(column), F.col("label").alias(name))
+        return rows.join(known, column, "left").withColumn(name, F.coalesce(name, column))
+
+    apart = labelled(labelled(stars, "a", "a_label"), "b", "b_label").where("a_label <> b_label").select("a", "b")
+    wide = labelled(keys.where("more").select("key", "set"), "set", "label")
+    mixed = wide.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y")
+    tiles = (wide.join(mixed.select("key"), "key").join(sets.select("set", "info"), "set")
+             .withColumn("band", size_band(F.col("info.n"))))
+    left = tiles.select("key", "band", *[F.col(x).alias(f"a_{x}") for x in ("set", "label", "info")])
     right = tiles.select("key", F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"),
-                         F.col("set").alias("b"), F.col("label").alias("b_label"), F.col("n").alias("b_n"))
-    fits = f"(a_n < b_n OR a_n = b_n AND a < b) AND a_label <> b_label AND 100 * a_n >= {PERCENT} * b_n"
-    rest = (left.join(right, (left["key"] == right["key"]) & (left["band"] == right["band"]) & F.expr(fits))
-            .select("a", "b").distinct())
-    rest = with_info(with_info(rest, "a"), "b").where(may_link("a_info", "b_info")).select("a", "b")
-    label = link_labels(saved(links.union(linked_pairs(rest, sets, docs))))
+                         *[F.col(x).alias(f"b_{x}") for x in ("set", "label", "info")])
+    once = F.expr("a_label <> b_label AND (a_info.n < b_info.n OR a_info.n = b_info.n AND a_set < b_set)")
+    rest = (left.join(right, (left["key"] == right["key"]) & (left["band"] == right["band"])
+                      & once & may_link("a_info", "b_info"))
+            .select(F.col("a_set").alias("a"), F.col("b_set").alias("b")))
+    label = link_labels(saved(links.union(linked_pairs(apart.union(rest), sets, docs))))
 
     member = (sets.select("set", "first").join(label.withColumnRenamed("node", "set"), "set", "left")
               .select("set", "first", F.coalesce("label", "set").alias("label")))
