@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablefeed.llm.storage import saved
@@ -13,8 +13,12 @@ MIN_SITES = 10
 SKETCH_ERROR = 0.2
 #: Sketched numbers between these multiples of the threshold are counted exactly.
 NEAR = (0.4, 2.0)
-#: A document that would lose more than this share of its bytes is itself what is spread, and stays whole.
-MOST_REMOVED = 0.5
+#: Texts are compared by their runs of so many words, of which the so many smallest hashes are looked at.
+RUN_WORDS = 4
+SKETCHED = 64
+#: Texts are near copies if all minima of one band agree: nearly sure at 80 % equal runs, rare below 25 %.
+BANDS = 8
+BAND_MINIMA = 3
 #: Boilerplate lines whose hashes are sent to every task; more are joined by shuffling.
 SENT_LINES = 1_000_000
 
@@ -25,7 +29,7 @@ def line_hash(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
-def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """(line) for every line hash of ``lines (line, site)`` that occurs on ``min_sites`` sites or more.
 
     Sketches of each line's sites merge before and after the shuffle, so a
@@ -41,31 +45,81 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     return spread.where(F.col("sites") >= NEAR[1] * min_sites).select("line").union(exact.select("line"))
 
 
+def without_lines(lines: str) -> Column:
+    """The lines of ``text`` whose hashes are not in the array column ``lines``."""
+    return F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains(lines, line_hash(x)), F.lit(False)))
+
+
+def text_bands(sketch: str) -> Column:
+    """Hashes of a text's bands of minima; near copies have at least one in common."""
+    def minimum(band: Column, k: int) -> Column:
+        return F.array_min(F.transform(sketch, lambda run: F.xxhash64(run, band, F.lit(k))))
+    return F.transform(F.array(*map(F.lit, range(BANDS))),
+                       lambda band: F.xxhash64(band, *[minimum(band, k) for k in range(BAND_MINIMA)]))
+
+
+def boilerplate_lines(pages: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+    """(line) for the spread lines that ``min_sites`` sites or more have in different texts.
+
+    ``pages (site, text, spread)`` holds texts and the hashes of spread lines.
+    What a page says besides its spread lines tells whether it is another text.
+    Copies and near copies count as one text, so the lines of a widely copied
+    document are no boilerplate.  A page of spread lines only is compared by
+    all of its lines.
+
+    Each text stands for one site.  One that several sites have is divided
+    among them, and no site counts more than once.
+    """
+    hashes = F.transform(F.split("text", "\n"), line_hash)
+    words = F.array_remove(F.split(F.array_join(without_lines("spread"), " "), " "), "")
+    runs = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - RUN_WORDS, F.lit(0))),
+                       lambda at: F.xxhash64(*[F.get("words", at + k) for k in range(RUN_WORDS)]))
+    sketch = F.when(F.size("words") > 0, F.slice(F.sort_array(runs), 1, SKETCHED)).otherwise(F.array(F.xxhash64("lines")))
+    uses = (pages.where("site IS NOT NULL").select("site", "spread", hashes.alias("lines"), words.alias("words"))
+            .select("site", F.array_intersect("lines", "spread").alias("held"), sketch.alias("sketch"))
+            .select("site", "held", text_bands("sketch").alias("bands")))
+    uses = saved(uses.select("site", F.explode("held").alias("line"), F.xxhash64("bands").alias("page"), "bands").distinct())
+    bands = uses.select("page", "bands").distinct().select("page", F.explode("bands").alias("band"))
+    common = bands.groupBy("band").agg(F.count("*").alias("pages"))
+    texts = bands.join(common, "band").groupBy("page").agg(F.max(F.struct("pages", "band"))["band"].alias("text"))
+    by_site = uses.select("line", "site", "page").join(texts, "page").select("line", "text", "site").distinct()
+    share = 1 / F.count("*").over(Window.partitionBy("line", "text"))
+    return (by_site.select("line", "site", share.alias("share")).groupBy("line", "site").agg(F.sum("share").alias("share"))
+            .groupBy("line").agg(F.sum(F.least("share", F.lit(1.0))).alias("sites"))
+            .where(F.col("sites") > min_sites - 1 + 1e-6).select("line"))
+
+
+def lines_held(lines: DataFrame, found: DataFrame, name: str) -> DataFrame:
+    """(doc_id, name): which of the found lines each document has."""
+    found = saved(found)
+    found = F.broadcast(found) if found.count() <= SENT_LINES else found
+    return lines.join(found, "line").groupBy("doc_id").agg(F.collect_set("line").alias(name))
+
+
 def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site_col: str = "source") -> DataFrame:
     """Every row of ``docs`` with the boilerplate lines taken out of ``text``, plus ``n_removed``.
 
-    Lines are compared without white space at their ends; blank lines stay.  A
-    document that consists mostly of widely spread lines is a copied document
-    rather than a page with boilerplate: it stays whole, for document-level
-    deduplication to decide.  Null and empty texts, and the other columns, stay
-    as they are; an existing ``n_removed`` is replaced.  Rows that share a
-    ``doc_id`` are judged by their own texts.
+    Lines are compared without white space at their ends; blank lines stay.
+    Boilerplate goes whatever share of a document it makes up; only a document
+    that has no other line stays whole, for document-level deduplication to
+    decide.  Null and empty texts, and the other columns, stay as they are; an
+    existing ``n_removed`` is replaced.  Rows that share a ``doc_id`` are judged
+    by their own texts.
     """
     docs = docs.drop("n_removed")
     lines = docs.select("doc_id", F.col(site_col).alias("site"), F.explode(F.split("text", "\n")).alias("line"))
     lines = lines.select("doc_id", "site", line_hash(F.col("line")).alias("line")).where("line IS NOT NULL")
-    found = saved(boilerplate_lines(lines.select("line", "site"), min_sites))
-    found = F.broadcast(found) if found.count() <= SENT_LINES else found
-    held = lines.join(found, "line").groupBy("doc_id").agg(F.collect_set("line").alias("_spread_lines"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(
-        F.array_contains("_spread_lines", line_hash(x)), F.lit(False))), "\n")
-    marked = docs.join(held, "doc_id", "left").withColumn("_kept_text", F.when(F.col("_spread_lines").isNotNull(), kept))
-    enough = F.octet_length("_kept_text") >= (1 - MOST_REMOVED) * F.octet_length("text")
-    removed = F.size(F.split("text", "\n")) - F.size(F.split("_kept_text", "\n"))
+    spread = lines_held(lines, spread_lines(lines.select("line", "site"), min_sites), "spread")
+    pages = docs.select("doc_id", F.col(site_col).alias("site"), "text").join(spread, "doc_id")
+    held = lines_held(lines, boilerplate_lines(pages, min_sites), "_boilerplate")
+    marked = docs.join(held, "doc_id", "left").withColumn(
+        "_kept_lines", F.when(F.col("_boilerplate").isNotNull(), without_lines("_boilerplate")))
+    more = F.exists("_kept_lines", lambda x: line_hash(x).isNotNull())
+    removed = F.size(F.split("text", "\n")) - F.size("_kept_lines")
     return marked.select(
-        *[F.when(enough, F.col("_kept_text")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c)
+        *[F.when(more, F.array_join("_kept_lines", "\n")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c)
           for c in docs.columns],
-        F.when(enough, removed).otherwise(0).alias("n_removed"))
+        F.when(more, removed).otherwise(0).alias("n_removed"))
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

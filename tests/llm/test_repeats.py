@@ -70,6 +70,22 @@ def test_lines_on_many_sites_go(documents):
     assert [out[132 + k].text for k in range(len(ODD_TEXTS))] == ODD_TEXTS
 
 
+def test_boilerplate_goes_from_short_pages_and_copied_documents_stay(documents):
+    """Texts are made up for the test."""
+    rng = random.Random(3)
+    say = lambda n: " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
+    footer = say(40)
+    short = [f"{say(6)}\n{footer}" for _ in range(24)]
+    story = [say(30) for _ in range(6)]
+    copies = ["\n".join(story)] * 12
+    near = [[say(30) for _ in range(3)]] * 24
+    near = ["\n".join([*x[:2], x[2].replace(x[2].split()[k], "changed")]) for k, x in enumerate(near)]
+    texts = short + copies + near
+    out = {r.doc_id: r for r in line_spread.without_boilerplate(documents(texts, [f"s{k}" for k in range(12)])).collect()}
+    assert [(out[k].text, out[k].n_removed) for k in range(24)] == [(t.split("\n")[0], 1) for t in short]
+    assert [(out[k].text, out[k].n_removed) for k in range(24, len(texts))] == [(t, 0) for t in texts[24:]]
+
+
 def test_replaced_words_do_not_hide_a_benchmark_item(spark, documents):
     item = [f"q{k}" for k in range(40)]
     changed = [w if k % 11 else "other" for k, w in enumerate(item)]
