@@ -13,9 +13,11 @@ SEEDS = ((0, 3, 4, 5, 6, 7), (0, 1, 2, 5, 6, 7), (0, 1, 2, 3, 4, 7))
 SPAN = 8
 #: Documents are seeded at every fourth word, benchmark items at every word: any eleven words in common suffice.
 STRIDE = 4
-#: So many words around a hit are compared, and this share of them must be equal in place.
-COMPARED = 16
+#: This share of a passage's words must be equal in place, and so many of them; of shorter texts, this share of the text.
 EQUAL = 0.8
+LEAST_EQUAL = 11
+#: Passages are looked for up to so many words: a longer one has a half that is a passage too.
+LONGEST = 27
 #: Rows that are sent to every task, if there are no more; more are joined by shuffling.
 SENT_ROWS = 250_000
 
@@ -26,13 +28,23 @@ def word_hashes(text: Column) -> Column:
     return F.coalesce(F.transform(words, lambda w: F.xxhash64(w)), F.array().cast("array<bigint>"))
 
 
-def window_seeds(words: Column, stride: int) -> Column:
-    """Structs (at, seed) for every seed of each ``stride``-th window of ``words``."""
-    last = F.size(words) - SPAN
+def window_seeds(texts: DataFrame, key: str, stride: int) -> DataFrame:
+    """(key, at, seed) for every seed of each ``stride``-th window of ``texts (key, words)``."""
+    last = F.size("words") - SPAN
     starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride))).otherwise(F.array().cast("array<int>"))
-    return F.flatten(F.transform(starts, lambda at: F.array(*[
-        F.struct(at.alias("at"), F.xxhash64(F.lit(k), *[F.get(words, at + p) for p in seed]).alias("seed"))
-        for k, seed in enumerate(SEEDS)])))
+    seeds = F.array(*[F.xxhash64(F.lit(k), *[F.get("words", F.col("at") + p) for p in seed]) for k, seed in enumerate(SEEDS)])
+    return texts.select(key, "words", F.explode(starts).alias("at")).select(key, "at", F.explode(seeds).alias("seed"))
+
+
+def passage_from(same: Column, start: Column) -> Column:
+    """Struct (n, equal, n_compared, n_equal): the last two tell the best passage that begins at ``start`` of ``same``."""
+    def longer(s: Column, x: Column) -> Column:
+        n, equal = s["n"] + 1, s["equal"] + x.cast("int")
+        better = x & (equal >= EQUAL * n)
+        return F.struct(n.alias("n"), equal.alias("equal"), F.when(better, n).otherwise(s["n_compared"]).alias("n_compared"),
+                        F.when(better, equal).otherwise(s["n_equal"]).alias("n_equal"))
+    none = F.struct(*[F.lit(0).alias(c) for c in ("n", "equal", "n_compared", "n_equal")])
+    return F.aggregate(F.slice(same, start + 1, LONGEST), none, longer)
 
 
 def sent_if_small(rows: DataFrame) -> DataFrame:
@@ -44,36 +56,40 @@ def sent_if_small(rows: DataFrame) -> DataFrame:
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a passage of a benchmark item: doc_id, item_id, doc_word, n_compared, n_equal.
 
-    A hit is a seed that a document and an item share.  Around it, up to 16
-    words of the item are laid beside the document; 80 % must be equal in
-    place, so replaced words are tolerated and chance phrases are not.  Each
-    document and item appear once, with their best passage (the first, of
+    A seed that a document and an item share lays one beside the other.  All
+    words that both have there are compared, before the seed and after it.  A
+    passage is a stretch with 11 equal words or more, which are 80 % of it, so
+    replaced words are tolerated and chance phrases are not; of an item or
+    document too short for that, 80 % must be equal.  Each document and item
+    appear once, with their best passage of up to 27 words (the first, of
     equals), which starts at word ``doc_word``.
 
     Items of fewer than 8 words are too short to tell from chance and match
     nothing, as do null and empty texts.  Repeated rows count once.  Other
     columns of either table are ignored.
     """
-    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words"))
-    seeds = items.select("item_id", "words", F.explode(window_seeds(F.col("words"), 1)).alias("s"))
-    compared = F.least(F.lit(COMPARED), F.size("words"))
-    begin = F.least(F.col("s.at"), F.size("words") - compared)
-    seeds = sent_if_small(seeds.select("item_id", F.col("s.seed").alias("seed"), (F.col("s.at") - begin).alias("back"),
-                                       F.slice("words", begin + 1, compared).alias("passage")).distinct())
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).where(F.size("words") >= SPAN)
+    items = saved(items.select("item_id", "words", F.xxhash64("item_id", "words").alias("item")).distinct())
+    seeds = sent_if_small(window_seeds(items, "item", 1).withColumnRenamed("at", "item_at"))
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     words = texts.select("doc_id", word_hashes(F.col("text")).alias("words"))
-    hits = (words.select("doc_id", F.explode(window_seeds(F.col("words"), STRIDE)).alias("s"))
-            .select("doc_id", F.col("s.at").alias("at"), F.col("s.seed").alias("seed")).join(seeds, "seed")
-            .select("doc_id", "item_id", (F.col("at") - F.col("back")).alias("doc_word"), "passage")
-            .where("doc_word >= 0").distinct())
+    hits = (window_seeds(words, "doc_id", STRIDE).join(seeds, "seed")
+            .select("doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
     hits = sent_if_small(hits)
-    equal = F.size(F.filter(F.arrays_zip(F.slice("words", F.col("doc_word") + 1, F.size("passage")).alias("x"),
-                                         F.col("passage").alias("y")), lambda p: p["x"] == p["y"]))
+    begin, item_begin = F.greatest("shift", F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
+    both = F.least(F.size("words") - begin, F.size("item_words") - item_begin)
+    same = F.zip_with(F.slice("words", begin + 1, F.greatest(both, F.lit(0))),
+                      F.slice("item_words", item_begin + 1, F.greatest(both, F.lit(0))), lambda x, y: x == y)
+    starts = F.filter(F.sequence(F.lit(0), F.size("same")), lambda at: F.get("same", at) & ~F.coalesce(F.get("same", at - 1), F.lit(False)))
+    needed = F.least(F.lit(LEAST_EQUAL), F.ceil(EQUAL * F.least(F.size("words"), F.size("item_words"))))
     best = F.max(F.struct("n_equal", (-F.col("doc_word")).alias("before"), "n_compared")).alias("best")
-    return (texts.join(hits, "doc_id")
-            .select("doc_id", "item_id", "doc_word", "passage", word_hashes(F.col("text")).alias("words"))
-            .select("doc_id", "item_id", "doc_word", F.size("passage").alias("n_compared"), equal.alias("n_equal"))
-            .where(F.col("n_equal") >= EQUAL * F.col("n_compared"))
+    return (texts.join(hits, "doc_id").select("doc_id", "item", "shift", word_hashes(F.col("text")).alias("words"))
+            .join(items.withColumnRenamed("words", "item_words"), "item")
+            .select("doc_id", "item_id", begin.alias("begin"), needed.alias("needed"), same.alias("same"))
+            .select("doc_id", "item_id", "begin", "needed", "same", F.explode(starts).alias("start"))
+            .select("doc_id", "item_id", "needed", (F.col("begin") + F.col("start")).alias("doc_word"),
+                    passage_from(F.col("same"), F.col("start")).alias("p"))
+            .select("doc_id", "item_id", "needed", "doc_word", "p.n_compared", "p.n_equal").where("n_equal >= needed")
             .groupBy("doc_id", "item_id").agg(best)
             .select("doc_id", "item_id", (-F.col("best.before")).alias("doc_word"), "best.n_compared", "best.n_equal"))
 

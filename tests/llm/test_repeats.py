@@ -97,3 +97,12 @@ def test_replaced_words_do_not_hide_a_benchmark_item(spark, documents):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 7), (1, 7), (4, 7)]
     assert 50 <= {r.doc_id: r.doc_word for r in found}[0] < 50 + contamination.STRIDE
     assert contamination.benchmark_overlaps(documents([]), items).count() == 0
+
+
+def test_passages_from_anywhere_in_a_benchmark_item_are_found(spark, documents):
+    item, noise = [f"q{k}" for k in range(40)], [f"n{k}" for k in range(30)]
+    parts = [(k, n) for n in (11, 13, 15) for k in range(41 - n)]
+    texts = [" ".join(before + item[k:k + n] + noise) for k, n in parts for before in ([], noise)]
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r.doc_word, r.n_compared, r.n_equal) for r in contamination.benchmark_overlaps(documents(texts), items).collect()}
+    assert found == {2 * i + j: (30 * j, n, n) for i, (_, n) in enumerate(parts) for j in (0, 1)}
