@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tablefeed.llm.storage import saved
 
-#: Word positions of a window that a seed looks at.  Each inner position is ignored by one seed,
-#: so a window with one replaced inner word still has a seed in common with the original.
-SEEDS = ((0, 3, 4, 5, 6, 7), (0, 1, 2, 5, 6, 7), (0, 1, 2, 3, 4, 7))
+#: Word positions of a window that a seed looks at.  Between them they ignore so many patterns of
+#: positions that an item with a fifth of its words replaced still has a seed in common with the original.
+SEEDS = ((0, 1, 3, 6, 7), (2, 3, 4, 5, 7), (0, 1, 2, 4, 6), (0, 1, 4, 5, 7), (0, 1, 2, 3, 4))
 SPAN = 8
-#: Documents are seeded at every fourth word, benchmark items at every word: any eleven words in common suffice.
-STRIDE = 4
+#: Documents are seeded at every word, as benchmark items are.
+STRIDE = 1
 #: This share of a passage's words must be equal in place, and so many of them; of shorter texts, this share of the text.
 EQUAL = 0.8
 LEAST_EQUAL = 11

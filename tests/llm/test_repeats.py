@@ -1,6 +1,7 @@
 """Similar documents, repeated passages, boilerplate lines and benchmark overlaps against brute force."""
 
 import random
+from itertools import combinations
 
 from tablefeed.llm import contamination, line_spread, ngram_join, passages
 from tests.llm.conftest import ODD_TEXTS
@@ -106,3 +107,13 @@ def test_passages_from_anywhere_in_a_benchmark_item_are_found(spark, documents):
     items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
     found = {r.doc_id: (r.doc_word, r.n_compared, r.n_equal) for r in contamination.benchmark_overlaps(documents(texts), items).collect()}
     assert found == {2 * i + j: (30 * j, n, n) for i, (_, n) in enumerate(parts) for j in (0, 1)}
+
+
+def test_short_benchmark_items_are_found_whichever_fifth_is_replaced(spark, documents):
+    noise, texts, want = [f"n{k}" for k in range(21)], [], set()
+    for n, replaced in ((8, 1), (10, 2), (15, 3)):
+        for gone in combinations(range(n), replaced):
+            want.add((len(texts), n))
+            texts.append(" ".join(noise + ["other" if k in gone else f"q{n}x{k}" for k in range(n)] + noise))
+    items = spark.createDataFrame([(n, " ".join(f"q{n}x{k}" for k in range(n))) for n in (8, 10, 15)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contamination.benchmark_overlaps(documents(texts), items).collect()} == want
