@@ -10,10 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefeed.llm.storage import saved
 from tablefeed.llm.text_arrays import BLANKS, LINE_FEED, span_sums, text_slices, token_hashes, tokens
 
 #: Labelled documents that the model is fitted on, at most; the choice is by a hash of the id.
 TRAINING_DOCUMENTS = 3000
+#: Lines that one of them gives at most, in a row around its middle.
+TRAINING_LINES = 2000
 THRESHOLD = 0.3
 _letters = np.arange(256)
 #: Kinds of bytes whose shares of a line are its features.
@@ -162,17 +165,25 @@ def held_out(id_col: str = "doc_id"):
 def train_quality(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> LineModel | None:
     """Fit a model on at most ``limit`` labelled documents that are not held out; None without any.
 
-    Features are made where the documents are; only numbers reach the driver.
+    The documents are chosen by their ids; only then are their texts read.
+    Features are made where the documents are; only numbers reach the driver,
+    of at most ``TRAINING_LINES`` lines of a document.
     """
-    chosen = (labels.select("doc_id", F.col("quality").alias("label")).where("label IS NOT NULL")
-              .where(~held_out()).join(docs.select("doc_id", "text"), "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).select("label", "text"))
+    known = (labels.select("doc_id", F.col("quality").alias("label")).where("label IS NOT NULL")
+             .where(~held_out()).join(docs.select("doc_id"), "doc_id", "left_semi"))
+    known = saved(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    chosen = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("label", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(1)):
                 features, length, owner = line_features(data, offsets)
-                cuts = np.cumsum(np.bincount(owner))[:-1]
+                many = np.bincount(owner)
+                place = np.arange(len(owner)) - np.repeat(np.cumsum(many) - many, many)
+                start = np.maximum(many - TRAINING_LINES, 0)[owner] // 2
+                keep = (place >= start) & (place < start + TRAINING_LINES)
+                features, length = features[keep], length[keep]
+                cuts = np.cumsum(np.minimum(many, TRAINING_LINES))[:-1]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(row, len(offsets) - 1).cast(pa.int32()),
                     pa.array([x.astype(np.float32).tobytes() for x in np.split(features, cuts)], pa.binary()),
