@@ -19,6 +19,8 @@ EXACT = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.u
 LOWER = EXACT.copy()
 LOWER[65:91] = EXACT[97:123]
 _STEPS = _random.integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Powers are kept for so many positions; those further on are products of two.
+_KEPT_POWERS = 1 << 16
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -51,12 +53,15 @@ def tokens(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> tup
 
 def _power(base: int, n: int) -> np.ndarray:
     """base ** 0 .. base ** (n - 1), modulo 2 ** 64."""
-    known = _powers.get(base)
-    if known is None or len(known) < n:
-        steps = np.full(max(n, SLICE_BYTES), base, np.uint64)
-        steps[0] = 1
-        known = _powers[base] = np.multiply.accumulate(steps)
-    return known[:n]
+    def first(base: int, n: int) -> np.ndarray:
+        steps = np.full(n, base, np.uint64)
+        steps[:1] = 1
+        return np.multiply.accumulate(steps)
+
+    if base not in _powers:
+        _powers[base] = first(base, _KEPT_POWERS)
+    blocks = first(pow(base, _KEPT_POWERS, 1 << 64), -(-n // _KEPT_POWERS))
+    return np.multiply.outer(blocks, _powers[base]).ravel()[:n]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

@@ -7,21 +7,31 @@ import os
 from collections.abc import Callable
 from pathlib import Path
 
-#: Remembered words per Python worker; beyond it the memory starts afresh (about 150 bytes a word).
-REMEMBERED = 2_000_000
+#: Bytes of words and results that a Python worker remembers, about.
+REMEMBERED_BYTES = 160 << 20
+#: What a remembered word takes besides its own bytes: two objects and a place in a table.
+ENTRY_BYTES = 170
 
 
 class Remembered(dict):
-    """A function's results by argument, forgotten all at once when there are too many."""
+    """A function's results by argument, within a limit of bytes.
 
-    def __init__(self, compute: Callable, limit: int = REMEMBERED):
+    At half the limit the results so far become the old ones, and the old ones
+    before them are forgotten.  An old result that is asked for is new again.
+    """
+
+    def __init__(self, compute: Callable, limit: int = REMEMBERED_BYTES):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.held, self.old = compute, limit, 0, {}
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
+        if self.held > self.limit // 2:
+            self.old = dict(self)
             self.clear()
-        value = self[key] = self.compute(key)
+            self.held = 0
+        value = self.old[key] if key in self.old else self.compute(key)
+        self[key] = value
+        self.held += ENTRY_BYTES + len(key)
         return value
 
 
