@@ -6,6 +6,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,14 +20,19 @@ from tablefeed.llm.tokenizing import tokenizer_text
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: A blank after something else than white space: no token of either tokenizer crosses it.
-CUT = re.compile(r"(?<=\S)(?= )")
+CUT = re.compile(r"(?<=\S) ")
+#: A blank after white space, where no text is cut.
+UNCUT = re.compile(r"\s ")
 PIECE_BLANK = "▁"
 #: Ids of the second tokenizer are below this, so that two ids fit in one number.
-WIDE = 1 << 20
-#: Bytes of text and results that a worker remembers before it starts afresh; longer words are not kept.
-REMEMBERED_BYTES, REMEMBERED_WORD = 96 << 20, 64
-#: Texts are aligned in runs of about so many characters.
-RUN = 2 << 20
+WIDE_BITS = 20
+WIDE = 1 << WIDE_BITS
+#: Bytes of words and results that a worker remembers, and what one takes, about; longer words are forgotten.
+REMEMBERED_BYTES, ENTRY_BYTES, REMEMBERED_WORD = 128 << 20, 450, 64
+#: Places that tell whether a word was seen before, by its hash.
+SEEN_WORDS = 1 << 24
+#: Texts are aligned in runs of about so many characters, their new words in chunks of so many.
+RUN, CHUNK = 1 << 20, 64
 #: Pairs of ids whose counts are sent to all tasks at once (12 bytes each); more go in several turns.
 SENT_PAIRS = 20_000_000
 
@@ -63,6 +69,11 @@ def refined_ends(ends: np.ndarray, clear: np.ndarray, lengths: np.ndarray) -> np
     return np.where(known, ends[last] - total[last], 0) + total
 
 
+def blank_words(text: str) -> list[str]:
+    """The parts of a blank and ``text`` that are tokenized alone as in the text, each without its first blank."""
+    return CUT.split(". " + text)[1:] if text[0] == " " or UNCUT.search(text) else text.split(" ")
+
+
 class Aligner:
     """Aligns texts under a byte-level vocabulary (A) and a piece vocabulary (B), remembering words.
 
@@ -78,101 +89,127 @@ class Aligner:
         self.a = Tokenizer.from_str(tokenizer_json)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=piece_model)
-        vocabulary = self.a.get_vocab(with_added_tokens=False)
         self.a_bytes = [b""] * self.a.get_vocab_size()
-        for token, k in vocabulary.items():
+        for token, k in self.a.get_vocab(with_added_tokens=False).items():
             self.a_bytes[k] = byte_values(token)
         self.b_bytes = [piece_values(self.b.id_to_piece(k)) for k in range(self.b.get_piece_size())]
         self.a_length, self.b_length = (np.array([len(x) for x in y]) for y in (self.a_bytes, self.b_bytes))
-        self.digits = [str(k) for k in range(max(len(self.a_bytes), len(self.b_bytes)))]
+        self.many_ids = max(len(self.a_bytes), len(self.b_bytes))
+        self.shown = [f"{k}{sign}" for sign in ",|;" for k in range(self.many_ids)]
         self.known: dict[str, tuple | None] = {}
-        self.held = 0
-
-    def pieces(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of B for a text that starts with a blank, with the byte spans that the library gives."""
-        if text == " ":
-            return np.array([self.b.piece_to_id(PIECE_BLANK)]), np.array([0]), np.array([1])
-        found = self.b.encode(text[1:], return_type="proto").pieces
-        spans = np.array([(p.id, p.begin, p.end) for p in found], np.int64).reshape(-1, 3)
-        return spans[:, 0], spans[:, 1] + 1, spans[:, 2] + 1
+        self.old: dict[str, tuple | None] = {}
+        self.held, self.seen = 0, np.zeros(SEEN_WORDS, bool)
+
+    def spans(self, chunks: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For A and B: ids, ends in characters, and whether a token ends where a character does.
+
+        A character that several tokens share lies in the spans of all of them
+        (A), or in that of the last one (B).
+        """
+        shift = np.cumsum([0, *map(len, chunks)])
+        found = self.a.encode_batch(chunks, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.int64)
+        many = [len(e) for e in found]
+        spans = np.fromiter(chain.from_iterable(chain.from_iterable(e.offsets for e in found)), np.int64).reshape(-1, 2)
+        spans += np.repeat(shift[:-1], many)[:, None]
+        yield ids, spans[:, 1], np.append(spans[1:, 0] >= spans[:-1, 1], True)
+
+        alone = {"ids": [self.b.piece_to_id(PIECE_BLANK)], "offsets": [(-1, 0)]}
+        found = [self.b.encode_as_offset_mapping(c[1:]) if c != " " else alone for c in chunks]
+        ids = np.fromiter(chain.from_iterable(e["ids"] for e in found), np.int64)
+        many = [len(e["ids"]) for e in found]
+        spans = np.fromiter(chain.from_iterable(chain.from_iterable(e["offsets"] for e in found)), np.int64).reshape(-1, 2)
+        yield ids, spans[:, 1] + np.repeat(shift[:-1], many) + 1, spans[:, 1] > spans[:, 0]
 
     def align(self, words: list[str]) -> list[tuple | None]:
-        """Results of words that, put together, are tokenized as each is alone."""
-        text = "".join(words)
-        raw = text.encode()
-        encoded = self.a.encode(text, add_special_tokens=False)
-        a, (b, b_start, b_end) = np.array(encoded.ids, np.int64), self.pieces(text)
+        """Results of words, each with a blank before it, that are tokenized together as each is alone."""
+        chunks = [" " + " ".join(words[k:k + CHUNK]) for k in range(0, len(words), CHUNK)]
+        raw = "".join(chunks).encode()
+        (a, a_end, a_clear), (b, b_end, b_clear) = self.spans(chunks)
         if b"".join(map(self.a_bytes.__getitem__, a)) != raw or b"".join(map(self.b_bytes.__getitem__, b)) != raw:
             half = len(words) // 2
             return self.align(words[:half]) + self.align(words[half:]) if half else [None]
 
         # Spans give the ends of all tokens but those that share a character with the next one.
-        chars = np.flatnonzero((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)
-        chars = np.append(chars, len(raw))
-        spans = np.array(encoded.offsets, np.int64)
-        a_end = refined_ends(chars[spans[:, 1]], np.append(spans[1:, 0] >= spans[:-1, 1], True), self.a_length[a])
-        b_end = refined_ends(b_end, b_end > b_start, self.b_length[b])
-
+        at_byte = np.append(np.flatnonzero((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80), len(raw))
+        a_end = refined_ends(at_byte[a_end], a_clear, self.a_length[a])
+        b_end = refined_ends(at_byte[b_end], b_clear, self.b_length[b])
         cuts = np.intersect1d(a_end, b_end, assume_unique=True)
         a_group, b_group = np.searchsorted(cuts, a_end), np.searchsorted(cuts, b_end)
         n_a, n_b = np.bincount(a_group), np.bincount(b_group)
-        bounds = np.searchsorted(cuts, np.cumsum([len(w.encode()) for w in words])) + 1
+        bounds = np.append(0, np.searchsorted(cuts, at_byte[np.cumsum(np.fromiter(map(len, words), np.int64) + 1)]) + 1)
 
-        ids, side = np.concatenate([a, b]), np.repeat([0, 1], [len(a), len(b)])
-        group = np.concatenate([a_group, b_group])
-        order = np.lexsort((side, group))
-        last = np.append((group[order][1:] != group[order][:-1]) | (side[order][1:] != side[order][:-1]), True)
-        signs = np.where(last, np.where(side[order] == 0, "|", ";"), ",").tolist()
-        shown = [self.digits[k] + s for k, s in zip(ids[order].tolist(), signs)]
+        # A group's A tokens come before its B tokens; a sign after each tells what follows.
+        place = np.concatenate([np.arange(len(a)) + (np.cumsum(n_b) - n_b)[a_group],
+                                np.arange(len(b)) + np.cumsum(n_a)[b_group]])
+        signs = [np.append(g[1:] != g[:-1], True) * k for g, k in ((a_group, 1), (b_group, 2))]
+        tokens = np.empty(len(place), np.int64)
+        tokens[place] = np.concatenate([a, b]) + np.concatenate(signs) * self.many_ids
+        shown = list(map(self.shown.__getitem__, tokens.tolist()))
 
         x, x_times = np.unique(a_group * WIDE + a, return_counts=True)
         y, y_times = np.unique(b_group * WIDE + b, return_counts=True)
         y_kinds = np.bincount(y // WIDE)
         many = y_kinds[x // WIDE]
         left = np.repeat(np.arange(len(x)), many)
-        right = np.arange(len(left)) + np.repeat((np.cumsum(y_kinds) - y_kinds)[x // WIDE] - np.cumsum(many) + many, many)
+        first_y = (np.cumsum(y_kinds) - y_kinds)[x // WIDE] - np.cumsum(many) + many
+        right = np.arange(len(left)) + np.repeat(first_y, many)
         pairs = np.column_stack([x[left] % WIDE * WIDE + y[right] % WIDE, x_times[left] * y_times[right]])
+        pairs, width = pairs.tobytes(), pairs.itemsize * 2
 
         counts = np.column_stack([n_a, n_b, np.ones_like(n_a), n_a * n_b])
-        firsts = np.append(0, bounds[:-1])
-        totals = np.add.reduceat(counts, firsts).tolist()
-        at = np.append(0, np.cumsum(n_a + n_b))[np.append(0, bounds)].tolist()
-        to = np.append(0, np.searchsorted(x[left] // WIDE, bounds)).tolist()
-        return [("".join(shown[at[k]:at[k + 1]]), *totals[k], pairs[to[k]:to[k + 1]].tobytes())
-                for k in range(len(words))]
-
-    def learn(self, words: set[str]) -> dict[str, tuple | None]:
-        """Results of the given words; short ones are remembered."""
-        if self.held > REMEMBERED_BYTES:
-            self.known, self.held = {}, 0
-        new = [w for w in words if w not in self.known]
+        totals = np.add.reduceat(counts, bounds[:-1]).tolist()
+        at = np.append(0, np.cumsum(n_a + n_b))[bounds].tolist()
+        to = (np.searchsorted(x[left] // WIDE, bounds) * width).tolist()
+        return [("".join(shown[at[k]:at[k + 1]]), *total, pairs[to[k]:to[k + 1]]) for k, total in enumerate(totals)]
+
+    def learn(self, words: set[str]) -> list[str]:
+        """Make sure that the results of all words are known; returns those to forget after use.
+
+        Most words of a corpus appear once, so a word is remembered from its
+        second run of texts on; long words never are.
+        """
+        if self.held > REMEMBERED_BYTES // 2:
+            self.known, self.old, self.held = {}, self.known, 0
+        new = words - self.known.keys()
+        results = {w: self.old[w] for w in new & self.old.keys()}
+        new -= results.keys()
         # White space at a word's end would be tokenized otherwise with another word behind it.
-        joined = [w for w in new if not w[-1].isspace()]
-        results = dict(zip(joined, self.align(joined))) if joined else {}
-        results |= {w: self.align([w])[0] for w in new if w[-1].isspace()}
-        short = {w: r for w, r in results.items() if len(w) <= REMEMBERED_WORD}
-        self.held += sum(300 + len(w) + (len(r[0]) + len(r[5]) if r else 0) for w, r in short.items())
-        found = {w: self.known[w] for w in words if w in self.known} | results
-        self.known |= short
-        return found
+        last = [w for w in new if not w or w[-1].isspace()]
+        joined = list(new.difference(last))
+        learned = self.align(joined) if joined else []
+        place = np.fromiter(map(hash, joined), np.int64, len(joined)) & SEEN_WORDS - 1
+        again = self.seen[place]
+        self.seen[place] = True
+        if self.seen.mean() > 0.25:
+            self.seen[:] = False
+        results |= {w: r for w, r, x in zip(joined, learned, again.tolist()) if x and r and len(w) <= REMEMBERED_WORD}
+        self.held += len(results) * ENTRY_BYTES
+        once = {w: r for w, r in zip(joined, learned) if w not in results} | {w: self.align([w])[0] for w in last}
+        self.known |= results
+        self.known |= once
+        return list(once)
 
     def texts(self, texts: list[str | None]) -> Iterator[tuple]:
         """(groups, A tokens, B tokens, groups, links, A ids, B ids, links of each pair) of every text."""
-        words = [CUT.split(" " + t) if t else [] for t in texts]
-        found = self.learn({w for ws in words for w in ws})
+        words = [blank_words(t) if t else [] for t in texts]
+        once = self.learn(set().union(*words))
         nothing = np.zeros(0, np.int64)
         for ws in words:
-            parts = [found[w] for w in ws]
+            parts = list(map(self.known.__getitem__, ws))
             if not parts or None in parts:
                 yield "", 0, 0, 0, 0, nothing, nothing, nothing
                 continue
             shown, n_a, n_b, n_groups, n_links, pairs = zip(*parts)
             pairs = np.frombuffer(b"".join(pairs), np.int64).reshape(-1, 2)
-            pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
-            first = np.flatnonzero(np.append(True, pairs[1:, 0] != pairs[:-1, 0]))
-            code, links = pairs[first, 0], np.add.reduceat(pairs[:, 1], first)
+            order = np.argsort(pairs[:, 0])
+            code = pairs[order, 0]
+            first = np.flatnonzero(np.append(True, code[1:] != code[:-1]))
+            code, links = code[first], np.add.reduceat(pairs[order, 1], first)
             yield ("".join(shown)[:-1], sum(n_a), sum(n_b), sum(n_groups), sum(n_links),
-                   code // WIDE, code % WIDE, links)
+                   code >> WIDE_BITS, code & WIDE - 1, links)
+        for w in once:
+            del self.known[w]
 
 
 @lru_cache(maxsize=1)
