@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefeed.operators.cache_replay import daily_hit_rate, replay
-from tablefeed.sources.result_cache import ResultCache, run_sql
+from tablefeed.session import run_folder
+from tablefeed.sources.snapshots import store_results, store_snapshots, stored_rows, with_served
 from tablefeed.sources.tables import read_table
 
 CACHE_TTL_HOURS = 24
@@ -25,25 +24,36 @@ def cache_hit_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
     return daily_hit_rate(log, replay(log, CACHE_TTL_HOURS))
 
 
-def logged_statement_results(spark: SparkSession, log: DataFrame, cache: ResultCache | None = None) -> DataFrame:
-    """Result rows of every distinct logged statement, run in its database.
+def stored_query_snapshots(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Replay the log and store every computed result: (decision of each run, catalogue of the snapshots).
+
+    The databases named in the log must exist in the catalog.
+    """
+    log = read_table(spark, folder, "query_log")
+    decisions = replay(log, CACHE_TTL_HOURS)
+    return decisions, store_snapshots(spark, log, decisions, run_folder(spark, "snapshots"))
+
+
+def cache_snapshot_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every snapshot of the result cache with its creation time and size, and whether it is still served."""
+    _, snapshots = stored_query_snapshots(spark, folder)
+    return with_served(snapshots, read_table(spark, folder, "query_log"), CACHE_TTL_HOURS).select(
+        "run_id", "db_name", "sql_text", "created_at", "n_rows", "size_bytes", "served")
+
+
+def logged_statement_results(spark: SparkSession, log: DataFrame) -> DataFrame:
+    """Result rows of every distinct logged statement, run once in its database.
 
-    One row per result row: ``db_name``, ``sql_text``, and the row as JSON
-    (results differ in shape).  Each distinct statement runs once, through
-    ``cache`` when given; only the distinct statement texts reach the
+    Results differ in shape, so a row has its column names, its numbers and its
+    other values as text: db_name, sql_text, row_no, column_names,
+    number_values, other_values.  ``row_no`` follows a statement's own order.
+    A statement that fails has no rows.  Only the distinct texts reach the
     driver, the results stay distributed.
     """
-    statements = log.select("db_name", "sql_text").distinct().orderBy("db_name", "sql_text").collect()
-    parts = []
-    for st in statements:
-        if cache is not None:
-            result = cache.run_sql(st["sql_text"], database=st["db_name"])
-        else:
-            result = run_sql(spark, st["sql_text"], st["db_name"])
-        parts.append(result.select(F.lit(st["db_name"]).alias("db_name"), F.lit(st["sql_text"]).alias("sql_text"),
-                                   F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns]),
-                                             {"ignoreNullFields": "false"})
-                                   .alias("row_json")))
-    if not parts:
-        return spark.createDataFrame([], "db_name string, sql_text string, row_json string")
-    return reduce(DataFrame.unionByName, parts)
+    statements = [tuple(r) for r in log.select("db_name", "sql_text").distinct().collect()]
+    place = run_folder(spark, "results")
+    store_results(spark, statements, place)
+    texts = spark.createDataFrame([(k, *s) for k, s in enumerate(statements)],
+                                  "statement int, db_name string, sql_text string")
+    return stored_rows(spark, place).join(F.broadcast(texts), "statement").select(
+        "db_name", "sql_text", "row_no", "column_names", "number_values", "other_values")
