@@ -206,7 +206,7 @@ def split_events(spark: SparkSession, folder: str) -> DataFrame:
     rows = rows.withColumn("factor_before", F.lag("ajexdi").over(w))
     return (rows.where(F.col("factor_before").isNotNull() & (F.col("factor_before") != F.col("ajexdi")))
             .select(*PRICE_KEY, "factor_before", F.col("ajexdi").alias("factor_after"),
-                    (F.col("factor_before") / F.col("ajexdi")).alias("ratio")))
+                    F.try_divide("factor_before", "ajexdi").alias("ratio")))
 
 
 def rolling_volatility(spark: SparkSession, folder: str, window_rows: int = 21) -> DataFrame:
@@ -217,16 +217,21 @@ def rolling_volatility(spark: SparkSession, folder: str, window_rows: int = 21)
     return rows.where(F.col("_n") == window_rows).drop("_n")
 
 
-def equal_weight_index(spark: SparkSession, folder: str) -> DataFrame:
+def index_levels(returns: DataFrame) -> DataFrame:
     """Daily equal-weighted market return and its index level compounded from 100.
 
     One row per trading date: the running product is a window over the
     dates only, which the calendar bounds.
     """
-    mkt = market_returns(returns_table(spark, folder))
     upto = Window.orderBy("datadate").rowsBetween(Window.unboundedPreceding, 0)
-    return mkt.select("datadate", F.col("n_listings").cast("bigint"), "ew_return",
-                      (F.lit(100.0) * F.product(F.lit(1.0) + F.col("ew_return")).over(upto)).alias("level"))
+    return market_returns(returns).select(
+        "datadate", F.col("n_listings").cast("bigint"), "ew_return",
+        (F.lit(100.0) * F.product(F.lit(1.0) + F.col("ew_return")).over(upto)).alias("level"))
+
+
+def equal_weight_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The equal-weighted market index over the stored prices."""
+    return index_levels(returns_table(spark, folder))
 
 
 def capm_beta(spark: SparkSession, folder: str, min_days: int = 100) -> DataFrame:
@@ -254,7 +259,7 @@ def momentum_deciles(spark: SparkSession, folder: str) -> DataFrame:
     lag1 = ends.select(*LISTING, F.add_months("pmonth", 1).alias("month"), F.col("price").alias("p1"))
     lag12 = ends.select(*LISTING, F.add_months("pmonth", 12).alias("month"), F.col("price").alias("p12"))
     mom = lag1.join(lag12, [*LISTING, "month"]).select(
-        "month", *LISTING, (F.col("p1") / F.col("p12") - 1).alias("mom"))
+        "month", *LISTING, (F.try_divide("p1", "p12") - 1).alias("mom")).where("mom IS NOT NULL")
     w = Window.partitionBy("month").orderBy("mom", "gvkey", "iid")
     n = F.count("*").over(Window.partitionBy("month"))
     return mom.withColumn("decile", (F.floor(10 * (F.row_number().over(w) - 1) / n) + 1).cast("int"))
@@ -266,7 +271,7 @@ def annual_returns(spark: SparkSession, folder: str) -> DataFrame:
     prev = ends.select(*LISTING, (F.col("year") + 1).alias("year"), F.col("price").alias("_prev"))
     return (ends.join(prev, [*LISTING, "year"], "left")
             .select(*LISTING, F.col("year").cast("int"), F.col("price").alias("year_end_price"),
-                    (F.col("price") / F.col("_prev") - 1).alias("ret")))
+                    (F.try_divide("price", "_prev") - 1).alias("ret")))
 
 
 def ticker_history(spark: SparkSession, folder: str) -> DataFrame:
