@@ -54,34 +54,37 @@ def statement_timeline(fundamentals: DataFrame) -> DataFrame:
     """Per firm, from each publication day on, the statement a reader would use.
 
     Among statements published so far the one with the latest fiscal date
-    wins, then the latest publication, then the larger share count.  The
-    window runs per firm over its statements only.
+    wins, then the latest publication, the larger share count and the larger
+    equity.  The window runs per firm over its statements only.
     """
     stmts = (fundamentals.where((F.col("indfmt") == "INDL") & (F.col("consol") == "C") & F.col("csho").isNotNull())
              .select("gvkey", F.to_date("upd").alias("eff"),
-                     F.struct(F.col("datadate").alias("fund_datadate"), "upd", "csho").alias("s")))
+                     F.struct(F.col("datadate").alias("fund_datadate"), "upd", "csho", "ceq").alias("s")))
     so_far = Window.partitionBy("gvkey").orderBy("eff").rangeBetween(Window.unboundedPreceding, 0)
     best = stmts.select("gvkey", "eff", F.max("s").over(so_far).alias("best")).distinct()
     nxt = Window.partitionBy("gvkey").orderBy("eff")
     return best.select("gvkey", "eff", F.lead("eff").over(nxt).alias("until"), "best")
 
 
-def market_cap_asof(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily market value: close times shares outstanding of the statement known that day."""
-    current = load_current(spark, folder).select(*PRICE_KEY, "prccd")
-    timeline = statement_timeline(read_table(spark, folder, "fundamentals"))
+def with_statement(rows: DataFrame, fundamentals: DataFrame) -> DataFrame:
+    """Add ``statement``: what was known of the firm ``gvkey`` on ``datadate``, null before its first statement."""
+    timeline = statement_timeline(fundamentals)
     last_year = F.year(F.coalesce(F.date_sub("until", 1), F.lit("9999-12-31").cast("date")))
     # One row per year each version is current in, capped at the last price year.
-    max_year = current.agg(F.max(F.year("datadate")).alias("y")).first()["y"] or 0
+    max_year = rows.agg(F.max(F.year("datadate")).alias("y")).first()["y"] or 0
     by_year = timeline.select("*", F.explode(F.sequence(
         F.year("eff"), F.greatest(F.year("eff"), F.least(last_year, F.lit(max_year))))).alias("year"))
-    rows = current.withColumn("year", F.year("datadate"))
-    cond = ((rows.gvkey == by_year.gvkey) & (rows.year == by_year.year) & (by_year.eff <= rows.datadate)
+    cond = ((rows.gvkey == by_year.gvkey) & (F.year(rows.datadate) == by_year.year) & (by_year.eff <= rows.datadate)
             & (by_year.until.isNull() | (rows.datadate < by_year.until)))
-    joined = rows.join(by_year, cond, "left").select(
-        rows.gvkey, rows.iid, rows.datadate, rows.prccd,
-        F.col("best.fund_datadate").alias("fund_datadate"), F.col("best.csho").alias("csho"))
-    return joined.select(*PRICE_KEY, "fund_datadate", "csho", (F.col("prccd") * F.col("csho")).alias("mktcap"))
+    return rows.join(by_year, cond, "left").select(*[rows[c] for c in rows.columns], F.col("best").alias("statement"))
+
+
+def market_cap_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily market value: close times shares outstanding of the statement known that day."""
+    current = load_current(spark, folder).select(*PRICE_KEY, "prccd")
+    return with_statement(current, read_table(spark, folder, "fundamentals")).select(
+        *PRICE_KEY, "statement.fund_datadate", "statement.csho",
+        (F.col("prccd") * F.col("statement.csho")).alias("mktcap"))
 
 
 def fundamentals_without_prices(spark: SparkSession, folder: str) -> DataFrame:
