@@ -202,6 +202,16 @@ def size_band(n: Column) -> Column:
     return F.floor(F.log(n.cast("double")) / F.log(F.lit(1.25))).cast("int")
 
 
+def one_of_each(docs: DataFrame, info: DataFrame, sets: DataFrame) -> DataFrame:
+    """The documents without those that only repeat another one's set.
+
+    Leaving copies out saves work and changes no result, so they stay where too
+    many would have to be sent to every task.
+    """
+    copies = saved(info.where("n > 0").select("id").join(sets.select(F.col("first").alias("id")), "id", "left_anti"))
+    return docs.join(F.broadcast(copies), "id", "left_anti") if copies.count() <= SENT_IDS else docs
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Shingles and component of every document: id, n_shingles, component_id.
 
@@ -226,7 +236,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     order = shingle_order(described.where("block IS NOT NULL").select("block", "counts"))
     signature = F.struct("n", *[f"s{k}" for k in range(SIGNATURE)])
     sets = saved(info.where("n > 0").groupBy("set").agg(F.min("id").alias("first"), F.first(signature).alias("info")))
-    keys = saved(shared_keys(docs, order))
+    keys = saved(shared_keys(one_of_each(docs, info, sets), order))
 
     def with_info(rows: DataFrame, column: str) -> DataFrame:
         return rows.join(sets.select(F.col("set").alias(column), F.col("info").alias(f"{column}_info")), column)
