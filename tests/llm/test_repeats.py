@@ -117,3 +117,33 @@ def test_short_benchmark_items_are_found_whichever_fifth_is_replaced(spark, docu
             texts.append(" ".join(noise + ["other" if k in gone else f"q{n}x{k}" for k in range(n)] + noise))
     items = spark.createDataFrame([(n, " ".join(f"q{n}x{k}" for k in range(n))) for n in (8, 10, 15)], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in contamination.benchmark_overlaps(documents(texts), items).collect()} == want
+
+
+def test_passages_are_reported_whole_and_equal_a_search_of_all_stretches(spark, documents):
+    """Texts are made up for the test: copies of long items with words replaced at random."""
+    rng = random.Random(11)
+    items = {k: [f"q{k}x{j}" for j in range(n)] for k, n in enumerate((40, 90, 300))}
+    texts, want = [], {}
+    for k, item in items.items():
+        for share in (0, 0.05, 0.15, 0.3):
+            copy = [w if rng.random() >= share else "other" for w in item]
+            same = [a == b for a, b in zip(copy, item)]
+            stretches = [(sum(same[i:j]), -i, j - i) for i in range(len(same)) for j in range(i + 11, len(same) + 1)
+                         if same[i] and same[j - 1] and sum(same[i:j]) >= max(11, 0.8 * (j - i))]
+            if stretches:
+                n_equal, before, n = max(stretches)
+                want[len(texts), k] = (3 - before, n, n_equal)
+            texts.append(" ".join(["own", "words", "first", *copy, "and", "last"]))
+    table = spark.createDataFrame([(k, " ".join(item)) for k, item in items.items()], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.doc_word, r.n_compared, r.n_equal)
+           for r in contamination.benchmark_overlaps(documents(texts), table).collect()}
+    assert got == want and want[0, 0] == (3, 40, 40)
+
+
+def test_benchmark_items_of_few_words_match_whole(spark, documents):
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Name a prime"), (3, "one"), (3, "one")],
+                                  "item_id long, text string")
+    texts = ["Quiz: what is the capital of france? Paris", "what is the capital of Spain?", "name a prime", "name a prime now",
+             "One\n", "one of many", *ODD_TEXTS]
+    found = contamination.benchmark_overlaps(documents(texts), items).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 6, 6), (2, 2, 0, 3, 3), (4, 3, 0, 1, 1)]
