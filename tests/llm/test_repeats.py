@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from tablefeed.llm import contamination, line_spread, ngram_join, passages
 from tests.llm.conftest import ODD_TEXTS
 
@@ -64,10 +66,13 @@ def test_lines_on_many_sites_go(documents):
     sites = [f"s{k}" for k in range(12)] + [None]
     texts = [f"own text of page {k} and more\n Read more \nrare {k % 13}" for k in range(130)]
     texts += ["Read more"] * 2 + ODD_TEXTS
-    out = {r.doc_id: r for r in line_spread.without_boilerplate(documents(texts, sites)).collect()}
+    table = documents(texts, sites).withColumn("boilerplate", F.lit(1)).withColumn("row", F.lit("x")).withColumn("kept", F.lit(None))
+    result = line_spread.without_boilerplate(table)
+    assert result.columns == [*table.columns, "n_removed"]
+    out = {r.doc_id: r for r in result.collect()}
     assert len(out) == len(texts)
     assert out[5].text == "own text of page 5 and more\nrare 5" and out[5].n_removed == 1
-    assert out[130].text == "Read more" and out[130].n_removed == 0
+    assert out[130].text == "" and out[130].n_removed == 1
     assert [out[132 + k].text for k in range(len(ODD_TEXTS))] == ODD_TEXTS
 
 
@@ -81,7 +86,10 @@ def test_boilerplate_goes_from_short_pages_and_copied_documents_stay(documents):
     copies = ["\n".join(story)] * 12
     near = [[say(30) for _ in range(3)]] * 24
     near = ["\n".join([*x[:2], x[2].replace(x[2].split()[k], "changed")]) for k, x in enumerate(near)]
-    texts = short + copies + near
+    edited = [story.copy() for _ in range(60)]
+    for k, lines in enumerate(edited):
+        lines[k % 6] = lines[k % 6].replace(lines[k % 6].split()[k % 30], f"edit{k}")
+    texts = short + copies + near + ["\n".join(lines) for lines in edited]
     out = {r.doc_id: r for r in line_spread.without_boilerplate(documents(texts, [f"s{k}" for k in range(12)])).collect()}
     assert [(out[k].text, out[k].n_removed) for k in range(24)] == [(t.split("\n")[0], 1) for t in short]
     assert [(out[k].text, out[k].n_removed) for k in range(24, len(texts))] == [(t, 0) for t in texts[24:]]
