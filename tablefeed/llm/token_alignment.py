@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -28,11 +31,13 @@ PIECE_BLANK = "▁"
 WIDE_BITS = 20
 WIDE = 1 << WIDE_BITS
 #: Bytes of words and results that a worker remembers, and what one takes, about; longer words are forgotten.
-REMEMBERED_BYTES, ENTRY_BYTES, REMEMBERED_WORD = 128 << 20, 450, 64
+REMEMBERED_BYTES, ENTRY_BYTES, REMEMBERED_WORD = 256 << 20, 450, 64
 #: Places that tell whether a word was seen before, by its hash.
 SEEN_WORDS = 1 << 24
-#: Texts are aligned in runs of about so many characters, their new words in chunks of so many.
-RUN, CHUNK = 1 << 20, 64
+#: Texts are aligned in runs of about so many characters, their new words so many at once, in chunks of so many.
+RUN, AT_ONCE, CHUNK = 1 << 20, 1 << 12, 16
+#: Links of documents are counted and looked up in slices of about so many pairs of ids.
+SLICE_PAIRS = 1 << 18
 #: Pairs of ids whose counts are sent to all tasks at once (12 bytes each); more go in several turns.
 SENT_PAIRS = 20_000_000
 
@@ -69,6 +74,16 @@ def refined_ends(ends: np.ndarray, clear: np.ndarray, lengths: np.ndarray) -> np
     return np.where(known, ends[last] - total[last], 0) + total
 
 
+def token_lists(found: Iterable[tuple[list[int], list[tuple[int, int]]]]) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Ids and spans of many token lists in a row, and the length of each; no list is held longer than it takes to read."""
+    ids, spans, many = array("q"), array("q"), []
+    for own, places in found:
+        ids.extend(own)
+        spans.extend(chain.from_iterable(places))
+        many.append(len(own))
+    return np.array(ids, np.int64), np.array(spans, np.int64).reshape(-1, 2), many
+
+
 def blank_words(text: str) -> list[str]:
     """The parts of a blank and ``text`` that are tokenized alone as in the text, each without its first blank."""
     return CUT.split(". " + text)[1:] if text[0] == " " or UNCUT.search(text) else text.split(" ")
@@ -107,18 +122,14 @@ class Aligner:
         (A), or in that of the last one (B).
         """
         shift = np.cumsum([0, *map(len, chunks)])
-        found = self.a.encode_batch(chunks, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.int64)
-        many = [len(e) for e in found]
-        spans = np.fromiter(chain.from_iterable(chain.from_iterable(e.offsets for e in found)), np.int64).reshape(-1, 2)
+        found = (self.a.encode(c, add_special_tokens=False) for c in chunks)
+        ids, spans, many = token_lists((e.ids, e.offsets) for e in found)
         spans += np.repeat(shift[:-1], many)[:, None]
         yield ids, spans[:, 1], np.append(spans[1:, 0] >= spans[:-1, 1], True)
 
         alone = {"ids": [self.b.piece_to_id(PIECE_BLANK)], "offsets": [(-1, 0)]}
-        found = [self.b.encode_as_offset_mapping(c[1:]) if c != " " else alone for c in chunks]
-        ids = np.fromiter(chain.from_iterable(e["ids"] for e in found), np.int64)
-        many = [len(e["ids"]) for e in found]
-        spans = np.fromiter(chain.from_iterable(chain.from_iterable(e["offsets"] for e in found)), np.int64).reshape(-1, 2)
+        found = (self.b.encode_as_offset_mapping(c[1:]) if c != " " else alone for c in chunks)
+        ids, spans, many = token_lists((e["ids"], e["offsets"]) for e in found)
         yield ids, spans[:, 1] + np.repeat(shift[:-1], many) + 1, spans[:, 1] > spans[:, 0]
 
     def align(self, words: list[str]) -> list[tuple | None]:
@@ -126,7 +137,7 @@ class Aligner:
         chunks = [" " + " ".join(words[k:k + CHUNK]) for k in range(0, len(words), CHUNK)]
         raw = "".join(chunks).encode()
         (a, a_end, a_clear), (b, b_end, b_clear) = self.spans(chunks)
-        if b"".join(map(self.a_bytes.__getitem__, a)) != raw or b"".join(map(self.b_bytes.__getitem__, b)) != raw:
+        if any(b"".join(map(x.__getitem__, ids.tolist())) != raw for x, ids in ((self.a_bytes, a), (self.b_bytes, b))):
             half = len(words) // 2
             return self.align(words[:half]) + self.align(words[half:]) if half else [None]
 
@@ -177,11 +188,11 @@ class Aligner:
         # White space at a word's end would be tokenized otherwise with another word behind it.
         last = [w for w in new if not w or w[-1].isspace()]
         joined = list(new.difference(last))
-        learned = self.align(joined) if joined else []
+        learned = [r for k in range(0, len(joined), AT_ONCE) for r in self.align(joined[k:k + AT_ONCE])]
         place = np.fromiter(map(hash, joined), np.int64, len(joined)) & SEEN_WORDS - 1
         again = self.seen[place]
         self.seen[place] = True
-        if self.seen.mean() > 0.25:
+        if np.count_nonzero(self.seen) > SEEN_WORDS // 4:
             self.seen[:] = False
         results |= {w: r for w, r, x in zip(joined, learned, again.tolist()) if x and r and len(w) <= REMEMBERED_WORD}
         self.held += len(results) * ENTRY_BYTES
@@ -197,7 +208,7 @@ class Aligner:
         nothing = np.zeros(0, np.int64)
         for ws in words:
             parts = list(map(self.known.__getitem__, ws))
-            if not parts or None in parts:
+            if not parts or not all(parts):
                 yield "", 0, 0, 0, 0, nothing, nothing, nothing
                 continue
             shown, n_a, n_b, n_groups, n_links, pairs = zip(*parts)
@@ -228,6 +239,18 @@ def runs(texts: pa.Array) -> Iterator[tuple[int, int]]:
         at = to
 
 
+@contextmanager
+def without_cycle_search() -> Iterator[None]:
+    """Make many small objects without searching them for cycles; a word's results have none."""
+    on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if on:
+            gc.enable()
+
+
 def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """Align the tokens that a byte-level vocabulary (A) and a piece vocabulary (B) give a text.
@@ -255,7 +278,8 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes, id_co
         align = aligner(*sent.value)
         for batch in batches:
             for at, to in runs(batch.column(1)):
-                *plain, a, b, links = zip(*align.texts(batch.column(1)[at:to].to_pylist()))
+                with without_cycle_search():
+                    *plain, a, b, links = zip(*align.texts(batch.column(1)[at:to].to_pylist()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[at:to], *(pa.array(x) for x in plain),
                      lists(a, np.int32), lists(b, np.int32), lists(links, np.int64)],
@@ -266,14 +290,31 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes, id_co
                                   "a_ids array<int>, b_ids array<int>, links array<long>").withColumnRenamed("id", id_col)
 
 
+def pair_slices(lists: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose lists have about ``SLICE_PAIRS`` elements; a longer list is a range of its own."""
+    total = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(lists):
+        to = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + SLICE_PAIRS, side="right")))
+        yield at, to
+        at = to
+
+
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """In how many documents each pair of ids is linked: a, b, n."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner.cache_clear()  # the texts are aligned by now
         for batch in batches:
-            a, b = (batch.column(k).flatten().to_numpy().astype(np.int64) for k in (0, 1))
-            code, n = np.unique(a * WIDE + b, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(n)], ["code", "n"])
+            parts = []
+            for at, to in pair_slices(batch.column(0)):
+                a, b = (batch.column(k)[at:to].flatten().to_numpy() for k in (0, 1))
+                parts.append(np.unique(a.astype(np.int64) * WIDE + b, return_counts=True))
+            if parts:
+                code, n = map(np.concatenate, zip(*parts))
+                code, place = np.unique(code, return_inverse=True)
+                n = np.bincount(place, n, len(code)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(n)], ["code", "n"])
 
     return (aligned.select("a_ids", "b_ids").mapInArrow(run, "code long, n long")
             .groupBy("code").agg(F.sum("n").alias("n")))
@@ -316,25 +357,28 @@ def _add_support(rows: DataFrame, sent, low: int, high: int) -> DataFrame:
     place = {name: rows.columns.index(name) for name in ("a_ids", "b_ids", "links", "n_best", "count_sum")}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner.cache_clear()  # the texts are aligned by now
         codes, counts, best = sent.value
-        for batch in batches:
-            lists = batch.column(place["a_ids"])
-            owner = np.repeat(np.arange(len(batch)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-            a, b, links = (batch.column(place[x]).flatten().to_numpy() for x in ("a_ids", "b_ids", "links"))
-            here = (a >= low) & (a < high)
-            owner, a, b, links = owner[here], a[here].astype(np.int64), b[here], links[here]
-            n = np.ones(len(a), np.int64)
-            if len(codes):
-                wanted = a * WIDE + b
-                at = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
-                n = np.where(codes[at] == wanted, counts[at], 1).astype(np.int64)
-            top = n == best[np.minimum(a, len(best) - 1)]
-            columns = list(batch.columns)
-            for name, values in (("n_best", links * top), ("count_sum", links * n)):
-                total = columns[place[name]].to_numpy().copy()
-                np.add.at(total, owner, values)
-                columns[place[name]] = pa.array(total)
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+        for whole in batches:
+            for at, to in pair_slices(whole.column(place["a_ids"])):
+                batch = whole[at:to]
+                lists = batch.column(place["a_ids"])
+                owner = np.repeat(np.arange(len(batch)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+                a, b, links = (batch.column(place[x]).flatten().to_numpy() for x in ("a_ids", "b_ids", "links"))
+                here = (a >= low) & (a < high)
+                owner, a, b, links = owner[here], a[here].astype(np.int64), b[here], links[here]
+                n = np.ones(len(a), np.int64)
+                if len(codes):
+                    wanted = a * WIDE + b
+                    found = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
+                    n = np.where(codes[found] == wanted, counts[found], 1).astype(np.int64)
+                top = n == best[np.minimum(a, len(best) - 1)]
+                columns = list(batch.columns)
+                for name, values in (("n_best", links * top), ("count_sum", links * n)):
+                    total = columns[place[name]].to_numpy().copy()
+                    np.add.at(total, owner, values)
+                    columns[place[name]] = pa.array(total)
+                yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
     return rows.mapInArrow(run, rows.schema)
 

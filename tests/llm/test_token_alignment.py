@@ -5,6 +5,8 @@ import os
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -80,6 +82,25 @@ def test_alignment_equals_brute_force(documents, model, monkeypatch, sent_pairs)
     assert len(got) == len(TEXTS)
 
 
+def test_links_are_looked_up_in_slices_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(token_alignment, "SLICE_PAIRS", 100)
+    sizes = [30, 0, 70, 1, 250, 0, *[9] * 50]
+    lists = pa.array([list(range(n)) for n in sizes])[1:]
+    found = list(token_alignment.pair_slices(lists))
+    assert [k for at, to in found for k in range(at, to)] == list(range(len(lists)))
+    assert all(to == at + 1 or sum(sizes[1:][at:to]) <= 100 for at, to in found)
+    assert len(found) <= 2 + -(-sum(sizes) // 90)
+
+
+def test_new_words_are_aligned_in_groups(model, monkeypatch):
+    texts = [t for t in TEXTS if t]
+    whole = token_alignment.Aligner(tokenizer_text(BYTE_VOCABULARY), model).texts(texts)
+    whole = [[np.asarray(x).tolist() for x in row] for row in whole]
+    monkeypatch.setattr(token_alignment, "AT_ONCE", 3)
+    grouped = token_alignment.Aligner(tokenizer_text(BYTE_VOCABULARY), model).texts(texts)
+    assert [[np.asarray(x).tolist() for x in row] for row in grouped] == whole
+
+
 def test_no_documents(documents, model):
     aligned = align_tokens(documents([]), tokenizer_text(BYTE_VOCABULARY), model)
     assert with_pair_support(aligned).count() == 0
